@@ -51,7 +51,7 @@ def upsert(current: DataFrame, batch: DataFrame, spec: TableSpec, policy: str =
     batch = batch.select(*cols)
     if policy == "arrival":
         latest = newest_images(batch, spec, seq)
-        kept = current.join(latest.select(*spec.identity), spec.identity, "left_anti")
+        kept = current.join(latest.select(*spec.identity), spec.identity, "left_anti").select(*cols)
         return kept.unionByName(latest)
     if policy == "event_time":
         return newest_images(current.unionByName(batch), spec, seq)

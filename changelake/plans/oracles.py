@@ -1,7 +1,225 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, used to test them.
+"""Reference SQL (DuckDB dialect) stating what jobs return, used to test them.
 
-Each constant is named for what it computes and reads the tables as views
-under their own names.
+Each statement reads the tables as views under their own names. The record
+classification is written independently of the Spark code: DuckDB's JSON
+functions type every field, so reasons and typed images are checked against
+a second implementation.
 """
 
-ORACLES: dict[str, str] = {}
+from __future__ import annotations
+
+from changelake.spec import BUS_REPORTS
+
+BUS = "fleetcdc.transit.bus_status"
+INT_RANGE = "BETWEEN -2147483648 AND 2147483647"
+BIGINT_RANGE = "BETWEEN -9223372036854775808 AND 9223372036854775807"
+
+
+def _field_sql(img: str, name: str, wire: str) -> tuple[str, str]:
+    """(typed value, broken flag) of one image field as DuckDB expressions over JSON column j."""
+    p = f"'$.payload.{img}.\"{name}\"'"
+    t = f"json_type(j, {p})"
+    s = f"json_extract_string(j, {p})"
+    num = f"TRY_CAST({s} AS HUGEINT)"
+    if wire == "int":
+        ok = f"({t} IN ('BIGINT', 'UBIGINT') AND {num} {INT_RANGE})"
+        val = f"CAST({s} AS INTEGER)"
+    elif wire in ("bigint", "millis"):
+        ok = f"({t} IN ('BIGINT', 'UBIGINT') AND {num} {BIGINT_RANGE})"
+        val = f"CAST({s} AS BIGINT)"
+    elif wire == "double":
+        ok = f"({t} IN ('BIGINT', 'UBIGINT', 'DOUBLE'))"
+        val = f"CAST({s} AS DOUBLE)"
+    elif wire == "string":
+        ok = f"({t} = 'VARCHAR')"
+        val = s
+    else:
+        ok = f"(({t} IN ('BIGINT', 'UBIGINT') AND {num} IN (0, 1)) OR {t} = 'BOOLEAN')"
+        val = f"CASE WHEN {t} = 'BOOLEAN' THEN CASE WHEN {s} = 'true' THEN 1 ELSE 0 END ELSE CAST({s} AS INTEGER) END"
+    present = f"({t} IS NOT NULL AND {t} <> 'NULL')"
+    return f"CASE WHEN {present} AND {ok} THEN {val} END", f"({present} AND NOT {ok})"
+
+
+def _classified_sql(topics: str = f"topic = '{BUS}'", where: str = "TRUE") -> str:
+    after_cols, before_cols, broken = [], [], []
+    for f in BUS_REPORTS.fields:
+        v, b = _field_sql("after", f.name, f.wire)
+        after_cols.append(f"CASE WHEN after_obj THEN {v} END AS \"{f.name}\"")
+        broken.append(f"(after_obj AND {b})")
+        bv, _ = _field_sql("before", f.name, f.wire)
+        before_cols.append(f"CASE WHEN before_obj THEN {bv} END AS \"b_{f.name}\"")
+    return f"""
+rec AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp", key, value
+  FROM change_records WHERE {topics} AND {where}
+),
+js AS (
+  SELECT *, CASE WHEN value IS NOT NULL THEN decode(value) END AS value_text,
+         CASE WHEN octet_length(value) > 0 AND json_valid(decode(value)) THEN decode(value)::JSON END AS j
+  FROM rec
+),
+env AS (
+  SELECT *, coalesce(json_type(j) = 'OBJECT', FALSE) AS is_obj,
+         coalesce(json_type(j) = 'OBJECT' AND json_type(j, '$.payload') = 'OBJECT', FALSE) AS is_env
+  FROM js
+),
+img AS (
+  SELECT *, CASE WHEN is_env THEN json_extract_string(j, '$.payload.op') END AS op,
+         coalesce(is_env AND json_type(j, '$.payload.after') = 'OBJECT', FALSE) AS after_obj,
+         coalesce(is_env AND json_type(j, '$.payload.before') = 'OBJECT', FALSE) AS before_obj
+  FROM env
+),
+typed AS (
+  SELECT topic, "partition", "offset", "timestamp", key, value, value_text, is_obj, is_env, op, after_obj, before_obj,
+         {", ".join(after_cols)}, {", ".join(before_cols)},
+         ({" OR ".join(broken)}) AS bad
+  FROM img
+),
+classified AS (
+  SELECT *, CASE
+      WHEN value IS NULL THEN 'tombstone'
+      WHEN octet_length(value) = 0 THEN 'empty'
+      WHEN NOT is_obj THEN 'malformed'
+      WHEN NOT is_env THEN 'no_payload'
+      WHEN op = 'd' THEN 'delete'
+      WHEN bad THEN 'bad_type'
+      WHEN record_id IS NULL THEN 'null_key'
+      WHEN "routeId" IS NULL THEN 'null_partition'
+      WHEN event_time IS NULL THEN 'null_ordering'
+    END AS reason
+  FROM typed
+)"""
+
+
+COLS = ", ".join(f'"{n}"' for n in BUS_REPORTS.names)
+
+REJECTED_RECORDS_SQL = f"""
+WITH {_classified_sql()}
+SELECT topic, "partition", "offset", reason, value_text FROM classified WHERE reason IS NOT NULL
+"""
+
+NEWEST_IMAGE_PER_IDENTITY_SQL = f"""
+WITH {_classified_sql()}
+SELECT {COLS}, "offset" AS seq FROM classified WHERE reason IS NULL
+QUALIFY row_number() OVER (PARTITION BY "routeId", record_id ORDER BY event_time DESC, "offset" DESC) = 1
+"""
+
+CURRENT_LAKE_TABLE_SQL = f"""
+SELECT {COLS}, seq, batch_id FROM lake_versions
+QUALIFY row_number() OVER (PARTITION BY "routeId", record_id ORDER BY batch_id DESC) = 1
+"""
+
+LAKE_TABLE_AS_OF_1230_SQL = f"""
+SELECT {COLS}, seq, batch_id FROM lake_versions WHERE batch_id <= 1230
+QUALIFY row_number() OVER (PARTITION BY "routeId", record_id ORDER BY batch_id DESC) = 1
+"""
+
+LAKE_CHANGES_AFTER_1236_TO_1247_SQL = f"""
+SELECT {COLS}, seq, batch_id FROM lake_versions WHERE batch_id > 1236 AND batch_id <= 1247
+QUALIFY row_number() OVER (PARTITION BY "routeId", record_id ORDER BY batch_id DESC) = 1
+"""
+
+VERSION_VALIDITY_SQL = """
+WITH v AS (SELECT DISTINCT ON (batch_id, "routeId", record_id) * FROM lake_versions)
+SELECT record_id, "routeId", batch_id, commit_time AS valid_from,
+       lead(batch_id) OVER w AS next_batch_id, lead(commit_time) OVER w AS valid_to,
+       lead(batch_id) OVER w IS NULL AS is_current
+FROM v WINDOW w AS (PARTITION BY "routeId", record_id ORDER BY batch_id)
+"""
+
+RETAINED_VERSIONS_SQL = """
+WITH v AS (SELECT DISTINCT ON (batch_id, "routeId", record_id) * FROM lake_versions),
+oldest AS (SELECT min(batch_id) AS b FROM (SELECT DISTINCT batch_id FROM v ORDER BY batch_id DESC LIMIT 2)),
+n AS (SELECT v.*, lead(batch_id) OVER (PARTITION BY "routeId", record_id ORDER BY batch_id) AS nxt FROM v)
+SELECT batch_id, commit_time, record_key, partition_path, seq, record_id, id, "routeId", "directionId", predictable,
+       "secsSinceReport", kph, heading, lat, lon, "leadingVehicleId", event_time
+FROM n, oldest WHERE nxt IS NULL OR nxt > oldest.b
+"""
+
+TOPIC_PARTITION_RANGES_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM change_records)
+SELECT topic, "partition", count(*) AS records, min("offset") AS min_offset, max("offset") AS max_offset,
+       max("offset") - min("offset") + 1 - count(*) AS gaps, min("timestamp") AS first_time, max("timestamp") AS last_time
+FROM r GROUP BY ALL
+"""
+
+ARRIVAL_UPSERT_SQL = f"""
+WITH {_classified_sql()},
+batch AS (
+  SELECT {COLS}, "offset" AS seq FROM classified WHERE reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY "routeId", record_id ORDER BY event_time DESC, "offset" DESC) = 1
+),
+cur AS (
+  SELECT {COLS}, seq FROM lake_versions
+  QUALIFY row_number() OVER (PARTITION BY "routeId", record_id ORDER BY batch_id DESC) = 1
+)
+SELECT * FROM cur WHERE NOT EXISTS (SELECT 1 FROM batch b WHERE b."routeId" = cur."routeId" AND b.record_id = cur.record_id)
+UNION ALL SELECT * FROM batch
+"""
+
+EVENT_TIME_UPSERT_SQL = f"""
+WITH {_classified_sql()},
+cur AS (
+  SELECT {COLS}, seq FROM lake_versions
+  QUALIFY row_number() OVER (PARTITION BY "routeId", record_id ORDER BY batch_id DESC) = 1
+),
+allrows AS (SELECT {COLS}, "offset" AS seq FROM classified WHERE reason IS NULL UNION ALL SELECT * FROM cur)
+SELECT * FROM allrows
+QUALIFY row_number() OVER (PARTITION BY "routeId", record_id ORDER BY event_time DESC, seq DESC) = 1
+"""
+
+MIRROR_STATE_SQL = f"""
+WITH {_classified_sql()},
+ev AS (
+  SELECT {COLS}, "offset" AS seq, "partition", FALSE AS del FROM classified WHERE reason IS NULL
+  UNION ALL
+  SELECT {", ".join(f'"b_{n}"' for n in BUS_REPORTS.names)}, "offset", "partition", TRUE
+  FROM classified WHERE reason = 'delete' AND b_record_id IS NOT NULL
+)
+SELECT {COLS}, seq FROM ev
+QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY seq DESC, "partition" DESC) = 1 AND NOT del
+"""
+
+REJECT_COUNTS_SQL = f"""
+WITH {_classified_sql()}
+SELECT reason, count(*) AS records, min("timestamp") AS first_time, max("timestamp") AS last_time
+FROM classified WHERE reason IS NOT NULL GROUP BY reason
+"""
+
+NET_CHANGE_PER_REPORT_SQL = f"""
+WITH {_classified_sql()},
+ev AS (
+  SELECT record_id, "routeId", op, "offset" FROM classified WHERE reason IS NULL AND op IN ('r', 'c', 'u')
+  UNION ALL
+  SELECT b_record_id, "b_routeId", 'd', "offset" FROM classified WHERE reason = 'delete' AND b_record_id IS NOT NULL
+),
+g AS (
+  SELECT record_id, arg_min(op, "offset") AS first_op, arg_max(op, "offset") AS last_op,
+         arg_max("routeId", "offset") AS "routeId", count(*) FILTER (WHERE op IN ('c', 'u', 'd')) AS changes,
+         max("offset") AS last_offset
+  FROM ev GROUP BY record_id
+)
+SELECT record_id,
+       CASE WHEN first_op = 'c' THEN 'c' WHEN last_op = 'd' THEN 'd' ELSE 'u' END AS net_op,
+       "routeId", changes, last_offset
+FROM g WHERE changes > 0 AND NOT (first_op = 'c' AND last_op = 'd')
+"""
+
+ORACLES: dict[str, str] = {
+    "quarantine_rejects": REJECTED_RECORDS_SQL,
+    "latest_per_key": NEWEST_IMAGE_PER_IDENTITY_SQL,
+    "stream_upsert": NEWEST_IMAGE_PER_IDENTITY_SQL,
+    "read_current_table": CURRENT_LAKE_TABLE_SQL,
+    "read_as_of_commit": LAKE_TABLE_AS_OF_1230_SQL,
+    "changes_between_commits": LAKE_CHANGES_AFTER_1236_TO_1247_SQL,
+    "version_intervals": VERSION_VALIDITY_SQL,
+    "retain_versions": RETAINED_VERSIONS_SQL,
+    "offset_ranges": TOPIC_PARTITION_RANGES_SQL,
+    "upsert": ARRIVAL_UPSERT_SQL,
+    "stream_upsert_onto_table": ARRIVAL_UPSERT_SQL,
+    "upsert_event_time": EVENT_TIME_UPSERT_SQL,
+    "stream_upsert_event_time": EVENT_TIME_UPSERT_SQL,
+    "stream_mirror": MIRROR_STATE_SQL,
+    "reject_summary": REJECT_COUNTS_SQL,
+    "net_changes": NET_CHANGE_PER_REPORT_SQL,
+}
