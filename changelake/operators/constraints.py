@@ -42,7 +42,7 @@ def fill_generated_columns(incoming: DataFrame, spec: TableSpec, order_by: str,
     )
     best = F.greatest(F.lit(last_key).cast("bigint"), F.col("_best"))
     generated = F.when(keyless, F.col("_n") + best).otherwise(F.col(key).cast("bigint"))
-    out = scanned.withColumn(key, generated).withColumn(spec.ordering, F.lit(now).cast("timestamp_ntz"))
+    out = scanned.withColumn(key, generated).withColumn(spec.ordering, F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz"))
     cols = [*incoming.columns] + ([] if spec.ordering in incoming.columns else [spec.ordering])
     return out.select(*cols)
 
