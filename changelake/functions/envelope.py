@@ -76,9 +76,13 @@ def _field(x: Column, t: Column, wire: str) -> tuple[Column, Column]:
     return F.when(present & ok, val), F.coalesce(present & ~ok, F.lit(False))
 
 
-def parse_changes(records: DataFrame, spec: TableSpec) -> DataFrame:
+def parse_changes(records: DataFrame, spec: TableSpec, before: str = "deletes", field_names: bool = False) -> DataFrame:
     """Parse every record's value against ``spec`` and classify it.
 
+    ``before="deletes"`` types the before-image only for deletes (the merge
+    needs it nowhere else); ``before="all"`` types it for every record.
+    ``field_names=True`` also lists the after-image's field names.
+
     Adds to the input columns: ``value_text``, ``is_json_object``, ``is_envelope``
     (object with an object payload), ``op``, ``op_is_string``, ``source_db``,
     ``source_table``, ``source_ts_ms``, ``has_ddl``, ``after`` and ``before``
@@ -129,12 +133,19 @@ def parse_changes(records: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
     keep3 = [c for c in s3.columns if c not in ("_after", "_before")]
+    if before == "deletes":
+        s3 = s3.withColumn("_before", F.when(F.col("op") == "d", F.col("_before")))
+    elif before != "all":
+        raise ValueError(f"before must be 'all' or 'deletes', not {before!r}")
     probes = []
     for img in ("after", "before"):
         for f in spec.fields:
             x = _get(F.col(f"_{img}"), _path(f.name))
             probes += [x.alias(f"_{img}_{f.name}_x"), F.schema_of_variant(x).alias(f"_{img}_{f.name}_t")]
-    after_keys = F.map_keys(F.try_variant_get(F.col("_after"), "$", "map<string,variant>"))
+    if field_names:
+        after_keys = F.map_keys(F.try_variant_get(F.col("_after"), "$", "map<string,variant>"))
+    else:
+        after_keys = F.lit(None).cast("array<string>")
     s4 = s3.select(*keep3, "_after", "_before", after_keys.alias("after_fields"), *probes)
 
     out = {}

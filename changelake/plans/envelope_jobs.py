@@ -28,7 +28,8 @@ from changelake.streaming.lake_sink import stamp_batch
 
 def parse_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bus changes parsed against the fixed envelope schema, with corrupt text flagged."""
-    return envelope_columns(parsed(spark, data_dir)).dropDuplicates(POSITION)
+    p = parse_changes(records(spark, data_dir), SPEC, before="all")
+    return envelope_columns(p).dropDuplicates(POSITION)
 
 
 def extract_after_image(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def corrupt_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """After-image fields the fixed schema does not declare (case-sensitive), with when they were seen."""
-    p = parsed(spark, data_dir).where(F.col("after").isNotNull())
+    p = parse_changes(records(spark, data_dir), SPEC, field_names=True).where(F.col("after").isNotNull())
     extra = p.select(*POSITION, "timestamp", F.explode("after_fields").alias("field")).where(
         ~F.col("field").isin(*REPORT_COLUMNS)
     )

@@ -76,7 +76,21 @@ def read_topic(spark: SparkSession, source: TopicSource) -> DataFrame:
         df = spark.read.schema(RECORD_SCHEMA).format(source.format).options(**_file_options(source)).load(source.path)
     if source.topics:
         df = df.where(F.col("topic").isin(*source.topics))
-    return df
+    return spread(df)
+
+
+def spread(records: DataFrame) -> DataFrame:
+    """Spread a batch of records over all cores when it arrives in fewer splits than that.
+
+    Parsing envelopes costs far more CPU per byte than reading them, so a
+    topic landed in a few large files would otherwise be parsed by a few
+    tasks. Large inputs already have more splits than cores and are left
+    as they are: the check reads only the split count, and no shuffle is added.
+    """
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() < cores:
+        return records.repartition(cores * 2)
+    return records
 
 
 def dedupe_copies(records: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 from changelake.functions.envelope import delete_events, parse_changes, usable_images
 from changelake.operators.merge import latest_per_key, newest_images, upsert
 from changelake.sources.lake import DELETED, read_table, stored_schema, write_partitioned
-from changelake.sources.topic import dedupe_copies, path_exists
+from changelake.sources.topic import dedupe_copies, path_exists, spread
 from changelake.spec import TableSpec
 
 # Above this many distinct partition values a batch reads the whole table
@@ -97,7 +97,7 @@ class LakeSink:
         return int(rows[0]["batch_id"]) if rows else None
 
     def _stage(self, spark: SparkSession, batch: DataFrame, batch_id: int, slot: str) -> None:
-        parsed = parse_changes(batch, self.spec)
+        parsed = parse_changes(spread(batch), self.spec)
         narrow = parsed.select(
             "topic", "partition", "offset", "timestamp", "reason", "before", "after",
             F.when(F.col("reason").isNotNull(), F.col("value_text")).alias("value_text"),
@@ -229,7 +229,7 @@ class HistorySink:
     spec: TableSpec
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        images = usable_images(parse_changes(batch, self.spec), self.spec, keep=("topic", "partition", "offset"))
+        images = usable_images(parse_changes(spread(batch), self.spec), self.spec, keep=("topic", "partition", "offset"))
         images = dedupe_copies(images).drop("topic", "offset")
         write_partitioned(stamp_batch(images, self.spec, batch_id), self.table, ["batch_id"], replace="touched")
 

@@ -11,7 +11,7 @@ from tests.helpers import envelope, records, report
 
 def classify(spark, values):
     recs = records(spark, [(0, i, v) for i, v in enumerate(values)])
-    return {r["offset"]: r for r in parse_changes(recs, BUS_REPORTS).collect()}
+    return {r["offset"]: r for r in parse_changes(recs, BUS_REPORTS, before="all", field_names=True).collect()}
 
 
 def test_reasons_in_order(spark):
