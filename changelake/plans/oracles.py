@@ -205,6 +205,64 @@ SELECT record_id,
 FROM g WHERE changes > 0 AND NOT (first_op = 'c' AND last_op = 'd')
 """
 
+STATE_AT_2026_03_05_12_UTC_SQL = f"""
+WITH {_classified_sql(where="\"timestamp\" <= TIMESTAMPTZ '2026-03-05 12:00:00+00'")},
+ev AS (
+  SELECT {COLS}, "offset" AS seq, "partition", FALSE AS del FROM classified WHERE reason IS NULL
+  UNION ALL
+  SELECT {", ".join(f'"b_{n}"' for n in BUS_REPORTS.names)}, "offset", "partition", TRUE
+  FROM classified WHERE reason = 'delete' AND b_record_id IS NOT NULL
+)
+SELECT {COLS}, seq FROM ev
+QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY seq DESC, "partition" DESC) = 1 AND NOT del
+"""
+
+LATEST_POSITION_PER_VEHICLE_SQL = f"""
+WITH {_classified_sql()}
+SELECT id, record_id, "routeId", lat, lon, kph, heading, event_time FROM classified
+WHERE reason IS NULL AND id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY event_time DESC, "offset" DESC, "partition" DESC) = 1
+"""
+
+INCOMING_COLS = '"id", "routeId", "directionId", predictable, "secsSinceReport", kph, heading, lat, lon, "leadingVehicleId"'
+
+# Walks the incoming rows one by one with an auto-increment counter.
+GENERATED_KEYS_SQL = f"""
+WITH RECURSIVE ordered AS (
+  SELECT row_number() OVER (ORDER BY row_seq) AS n, * FROM incoming_reports
+),
+walk(n, counter, assigned) AS (
+  SELECT 0::BIGINT, (SELECT max(record_id) FROM bus_status)::BIGINT, NULL::BIGINT
+  UNION ALL
+  SELECT o.n,
+         CASE WHEN o.record_id IS NULL THEN w.counter + 1 ELSE greatest(w.counter, o.record_id) END,
+         CASE WHEN o.record_id IS NULL THEN w.counter + 1 ELSE o.record_id END
+  FROM walk w JOIN ordered o ON o.n = w.n + 1
+)
+SELECT row_seq, assigned AS record_id, {INCOMING_COLS}, TIMESTAMP '2026-03-10 00:00:00' AS event_time
+FROM walk JOIN ordered USING (n)
+"""
+
+CONSTRAINT_VIOLATIONS_SQL = f"""
+WITH filled AS ({GENERATED_KEYS_SQL}),
+v AS (
+  SELECT row_seq, record_id, list_filter([
+      CASE WHEN id IS NULL THEN 'null_id' END,
+      CASE WHEN "routeId" IS NULL THEN 'null_routeId' END,
+      CASE WHEN "secsSinceReport" IS NULL THEN 'null_secsSinceReport' END,
+      CASE WHEN kph IS NULL THEN 'null_kph' END,
+      CASE WHEN lat IS NULL THEN 'null_lat' END,
+      CASE WHEN lon IS NULL THEN 'null_lon' END,
+      CASE WHEN length("directionId") > 40 THEN 'directionId_too_long' END,
+      CASE WHEN record_id IN (SELECT record_id FROM bus_status)
+             OR EXISTS (SELECT 1 FROM filled e WHERE e.record_id = filled.record_id AND e.row_seq < filled.row_seq)
+           THEN 'duplicate_key' END
+    ], lambda x: x IS NOT NULL) AS violations
+  FROM filled
+)
+SELECT row_seq, record_id, violations FROM v WHERE len(violations) > 0
+"""
+
 ORACLES: dict[str, str] = {
     "quarantine_rejects": REJECTED_RECORDS_SQL,
     "latest_per_key": NEWEST_IMAGE_PER_IDENTITY_SQL,
@@ -222,4 +280,8 @@ ORACLES: dict[str, str] = {
     "stream_mirror": MIRROR_STATE_SQL,
     "reject_summary": REJECT_COUNTS_SQL,
     "net_changes": NET_CHANGE_PER_REPORT_SQL,
+    "state_as_of_timestamp": STATE_AT_2026_03_05_12_UTC_SQL,
+    "latest_position_per_vehicle": LATEST_POSITION_PER_VEHICLE_SQL,
+    "fill_generated_columns": GENERATED_KEYS_SQL,
+    "check_constraints": CONSTRAINT_VIOLATIONS_SQL,
 }
