@@ -137,27 +137,26 @@ def parse_changes(records: DataFrame, spec: TableSpec, before: str = "deletes",
         s3 = s3.withColumn("_before", F.when(F.col("op") == "d", F.col("_before")))
     elif before != "all":
         raise ValueError(f"before must be 'all' or 'deletes', not {before!r}")
-    probes = []
-    for img in ("after", "before"):
-        for f in spec.fields:
-            x = _get(F.col(f"_{img}"), _path(f.name))
-            probes += [x.alias(f"_{img}_{f.name}_x"), F.schema_of_variant(x).alias(f"_{img}_{f.name}_t")]
     if field_names:
         after_keys = F.map_keys(F.try_variant_get(F.col("_after"), "$", "map<string,variant>"))
     else:
         after_keys = F.lit(None).cast("array<string>")
-    s4 = s3.select(*keep3, "_after", "_before", after_keys.alias("after_fields"), *probes)
-
+    # One projection types both images. Each field's variant and its JSON type
+    # appear several times below; subexpression elimination computes them once,
+    # and keeping them out of separate columns keeps the node narrow enough for
+    # whole-stage code generation.
     out = {}
     for img in ("after", "before"):
         values, broken = [], []
         for f in spec.fields:
-            val, bad = _field(F.col(f"_{img}_{f.name}_x"), F.col(f"_{img}_{f.name}_t"), f.wire)
+            x = _get(F.col(f"_{img}"), _path(f.name))
+            val, bad = _field(x, F.schema_of_variant(x), f.wire)
             values.append(val.cast(f.wire_type).alias(f.name))
             broken.append(F.when(bad, F.lit(f.name)))
         out[img] = F.when(F.col(f"_{img}").isNotNull(), F.struct(*values))
-        out[f"{img}_broken"] = F.coalesce(F.array_compact(F.array(*broken)), F.array().cast("array<string>"))
-    s5 = s4.select(*keep3, "after_fields", *[v.alias(k) for k, v in out.items()])
+        # array_except drops the nulls (in order) and, unlike array_compact, is code-generated.
+        out[f"{img}_broken"] = F.array_except(F.array(*broken), F.array(F.lit(None).cast("string")))
+    s5 = s3.select(*keep3, after_keys.alias("after_fields"), *[v.alias(k) for k, v in out.items()])
 
     after = F.col("after")
     reason = (
