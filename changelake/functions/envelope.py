@@ -195,6 +195,20 @@ def delete_events(parsed: DataFrame, spec: TableSpec, keep: tuple[str, ...] = ("
     ).select(*keep, *[F.col("before").getField(n).alias(n) for n in spec.names], F.col("offset").alias("seq"))
 
 
+def mirror_events(parsed: DataFrame, spec: TableSpec, keep: tuple[str, ...] = ("topic", "partition", "offset")) -> DataFrame:
+    """Usable images and applicable deletes in one pass over the parsed records.
+
+    Each row carries the image flattened to the spec's columns (the
+    before-image for deletes), ``seq`` = the record offset and ``deleted``.
+    """
+    is_del = F.coalesce(F.col("reason") == "delete", F.lit(False))
+    applicable = F.col("reason").isNull() | (is_del & F.col("before").getField(spec.key).isNotNull())
+    img = F.when(is_del, F.col("before")).otherwise(F.col("after"))
+    return parsed.where(applicable).select(
+        *keep, *[img.getField(n).alias(n) for n in spec.names], F.col("offset").alias("seq"), is_del.alias("deleted")
+    )
+
+
 def corrupt_text(parsed: DataFrame) -> Column:
     """The value text when it is non-empty and not a JSON object, or an image field breaks its type."""
     bad_text = (F.octet_length("value") > 0) & ~F.col("is_json_object")

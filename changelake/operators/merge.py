@@ -58,21 +58,17 @@ def upsert(current: DataFrame, batch: DataFrame, spec: TableSpec, policy: str =
     raise ValueError(f"use mirror_merge for policy {policy!r}" if policy == "mirror" else f"unknown policy {policy!r}")
 
 
-def mirror_merge(current: DataFrame, images: DataFrame, deletes: DataFrame, spec: TableSpec, seq: str = "seq") -> DataFrame:
+def mirror_merge(current: DataFrame, events: DataFrame, spec: TableSpec, seq: str = "seq") -> DataFrame:
     """Mirror policy: per key the newest event or stored row by ``seq`` (ties go to the batch event).
 
-    ``current`` holds one row per key; ``images`` and ``deletes`` are batch
-    events with the spec's columns, ``seq`` and the topic ``partition``. A
-    winning delete leaves no row; a winning image lands in the partition its
-    own columns name.
+    ``current`` holds one row per key; ``events`` are batch images and
+    deletes with the spec's columns, ``seq``, the topic ``partition`` and
+    ``deleted``. A winning delete leaves no row; a winning image lands in the
+    partition its own columns name.
     """
     cols = [*spec.names, seq]
-    ev = (
-        images.select(*cols, "partition", F.lit(False).alias("_del"), F.lit(1).alias("_src"))
-        .unionByName(deletes.select(*cols, "partition", F.lit(True).alias("_del"), F.lit(1).alias("_src")))
-        .unionByName(
-            current.select(*cols, F.lit(None).cast("int").alias("partition"), F.lit(False).alias("_del"), F.lit(0).alias("_src"))
-        )
+    ev = events.select(*cols, "partition", F.col("deleted").alias("_del"), F.lit(1).alias("_src")).unionByName(
+        current.select(*cols, F.lit(None).cast("int").alias("partition"), F.lit(False).alias("_del"), F.lit(0).alias("_src"))
     )
     won = latest_per_key(ev, [spec.key], [F.desc(seq), F.desc("_src"), F.desc("partition")])
     return won.where(~F.col("_del")).select(*cols)

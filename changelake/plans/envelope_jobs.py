@@ -9,6 +9,7 @@ from changelake.functions.envelope import (
     after_image_columns,
     delete_events,
     envelope_columns,
+    mirror_events,
     parse_changes,
     plain_after_image,
     usable_images,
@@ -140,25 +141,18 @@ def approx_distinct_keys_per_route(spark: SparkSession, data_dir: str) -> DataFr
 
 def net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One net change (created, updated or deleted) per report across the whole window."""
-    p = parsed(spark, data_dir)
-    ups = p.where(F.col("reason").isNull() & F.col("op").isin("r", "c", "u")).select(
-        *POSITION, "op", F.col("after.record_id").alias("record_id"), F.col("after.routeId").alias("routeId")
+    ev = mirror_events(parsed(spark, data_dir), SPEC, keep=(*POSITION, "op"))
+    ev = ev.where(F.col("deleted") | F.col("op").isin("r", "c", "u")).select(
+        *POSITION, F.when(F.col("deleted"), F.lit("d")).otherwise(F.col("op")).alias("op"), "record_id", "routeId"
     )
-    dels = delete_events(p, SPEC).select(*POSITION, F.lit("d").alias("op"), "record_id", "routeId")
-    events = ups.unionByName(dels).dropDuplicates(POSITION)
-    return net(events, "record_id", "routeId")
-
-
-def mirror_events(p: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return usable_images(p, SPEC), delete_events(p, SPEC)
+    return net(ev.dropDuplicates(POSITION), "record_id", "routeId")
 
 
 def state_as_of_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mirrored table as it stood at 2026-03-05 12:00 UTC, replayed from the topic."""
     recs = records(spark, data_dir).where(F.col("timestamp") <= utc_instant("2026-03-05 12:00:00"))
-    imgs, dels = mirror_events(parse_changes(recs, SPEC))
     current = empty_table(spark, stored_schema(SPEC))
-    return mirror_merge(current, imgs, dels, SPEC)
+    return mirror_merge(current, mirror_events(parse_changes(recs, SPEC), SPEC), SPEC)
 
 
 def stamp_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from changelake.operators import history
 from changelake.operators.merge import current_rows, latest_per_key, mirror_merge, newest_images, upsert as merge
 from changelake.plans.common import REPORT_COLUMNS, SPEC, lake_versions, stored_columns, table
 from changelake.plans.common import parsed
-from changelake.plans.envelope_jobs import images, mirror_events
+from changelake.functions.envelope import mirror_events
+from changelake.plans.envelope_jobs import images
 from changelake.session import work_dir
 from changelake.sources.lake import read_table, stored_schema
 from changelake.sources.lake import write_partitioned as write_by_partition
@@ -108,8 +109,7 @@ def upsert_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mirror policy: identity record_id alone, newest seq wins, deletes applied."""
     current = lake_latest_per_report(spark, data_dir).select(*stored_columns("bigint"))
-    imgs, dels = mirror_events(parsed(spark, data_dir))
-    out = mirror_merge(current, imgs, dels, SPEC)
+    out = mirror_merge(current, mirror_events(parsed(spark, data_dir), SPEC), SPEC)
     return out.select(*stored_columns("bigint"))
 
 

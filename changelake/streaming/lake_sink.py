@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changelake.functions.envelope import delete_events, parse_changes, usable_images
+from changelake.functions.envelope import mirror_events, parse_changes, usable_images
 from changelake.operators.merge import latest_per_key, newest_images, upsert
 from changelake.sources.lake import DELETED, read_table, stored_schema, write_partitioned
 from changelake.sources.topic import dedupe_copies, path_exists, spread
@@ -136,8 +136,7 @@ class LakeSink:
         loading the same rows again changes nothing.
         """
         if self.policy == "mirror":
-            none = images.where(F.lit(False))
-            content = self._mirror_events_content(spark, images, none)
+            content = self._mirror_events_content(spark, images.withColumn("deleted", F.lit(False)))
         else:
             latest = newest_images(images, self.spec)
             current = read_table(spark, self.table, self.schema, where=touched_filter(latest, self.spec.partition_by))
@@ -147,15 +146,13 @@ class LakeSink:
         write_partitioned(spark.read.schema(self.schema).parquet(stage), self.table, self.spec.partition_by)
 
     def _mirror_content(self, spark: SparkSession, parsed: DataFrame) -> DataFrame:
-        return self._mirror_events_content(spark, usable_images(parsed, self.spec), delete_events(parsed, self.spec))
+        return self._mirror_events_content(spark, mirror_events(parsed, self.spec))
 
-    def _mirror_events_content(self, spark: SparkSession, images: DataFrame, deletes: DataFrame) -> DataFrame:
+    def _mirror_events_content(self, spark: SparkSession, events: DataFrame) -> DataFrame:
         spec, key = self.spec, self.spec.key
         parts = list(spec.partition_by)
         cols = [*spec.names, "seq"]
-        events = images.select(*cols, "partition", F.lit(False).alias(DELETED)).unionByName(
-            deletes.select(*cols, "partition", F.lit(True).alias(DELETED))
-        )
+        events = events.select(*cols, "partition", F.col("deleted").alias(DELETED))
         won = latest_per_key(events, [key], [F.desc("seq"), F.desc("partition")]).drop("partition")
 
         stored = read_table(spark, self.table, self.schema, keep_markers=True)

@@ -92,9 +92,9 @@ def test_mirror_of_diff_gives_new_snapshot(spark, data_root, scale):
     new = spark.read.parquet(f"{d}/bus_status.parquet")
     changes = diff_to_changes(old, new, BUS_REPORTS).withColumn("seq", F.lit(1).cast("bigint")).withColumn("partition", F.lit(0))
     current = to_wire_types(old, BUS_REPORTS).select(*BUS_REPORTS.names, F.lit(0).cast("bigint").alias("seq"))
-    imgs = changes.where(F.col("op") != "d").select("after.*", "seq", "partition")
-    dels = changes.where(F.col("op") == "d").select("before.*", "seq", "partition")
-    out = mirror_merge(current, imgs, dels, BUS_REPORTS).drop("seq").withColumn("record_id", F.col("record_id").cast("bigint"))
+    imgs = changes.where(F.col("op") != "d").select("after.*", "seq", "partition", F.lit(False).alias("deleted"))
+    dels = changes.where(F.col("op") == "d").select("before.*", "seq", "partition", F.lit(True).alias("deleted"))
+    out = mirror_merge(current, imgs.unionByName(dels), BUS_REPORTS).drop("seq").withColumn("record_id", F.col("record_id").cast("bigint"))
     want = to_wire_types(new, BUS_REPORTS).select(*BUS_REPORTS.names)
     assert canon(map(tuple, out.collect())) == canon(map(tuple, want.collect()))
 

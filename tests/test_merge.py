@@ -36,7 +36,7 @@ def apply_batches(spark, policy):
         batch = frame(spark, [e for e in EVENTS if e[0] == b])
         images = batch.where(F.col("op") != "d")
         if policy == "mirror":
-            table = mirror_merge(table, images, batch.where(F.col("op") == "d"), BUS_REPORTS)
+            table = mirror_merge(table, batch.withColumn("deleted", F.col("op") == "d"), BUS_REPORTS)
         else:
             table = upsert(table, images, BUS_REPORTS, policy)
         table = spark.createDataFrame(table.collect(), stored_schema(BUS_REPORTS))
