@@ -41,11 +41,12 @@ def _field_sql(img: str, name: str, wire: str) -> tuple[str, str]:
 
 
 def _classified_sql(topics: str = f"topic = '{BUS}'", where: str = "TRUE") -> str:
-    after_cols, before_cols, broken = [], [], []
+    after_cols, before_cols, broken, flags = [], [], [], []
     for f in BUS_REPORTS.fields:
         v, b = _field_sql("after", f.name, f.wire)
         after_cols.append(f"CASE WHEN after_obj THEN {v} END AS \"{f.name}\"")
         broken.append(f"(after_obj AND {b})")
+        flags.append(f"(after_obj AND {b}) AS \"bad_{f.name}\"")
         bv, _ = _field_sql("before", f.name, f.wire)
         before_cols.append(f"CASE WHEN before_obj THEN {bv} END AS \"b_{f.name}\"")
     return f"""
@@ -70,8 +71,8 @@ img AS (
   FROM env
 ),
 typed AS (
-  SELECT topic, "partition", "offset", "timestamp", key, value, value_text, is_obj, is_env, op, after_obj, before_obj,
-         {", ".join(after_cols)}, {", ".join(before_cols)},
+  SELECT topic, "partition", "offset", "timestamp", key, value, value_text, j, is_obj, is_env, op, after_obj, before_obj,
+         {", ".join(after_cols)}, {", ".join(before_cols)}, {", ".join(flags)},
          ({" OR ".join(broken)}) AS bad
   FROM img
 ),
@@ -263,6 +264,103 @@ v AS (
 SELECT row_seq, record_id, violations FROM v WHERE len(violations) > 0
 """
 
+RECORD = 'key, value, topic, "partition", "offset", "timestamp", "timestampType"'
+
+BUS_RECORDS_ONCE_SQL = f"""
+SELECT DISTINCT ON (topic, "partition", "offset") {RECORD} FROM change_records WHERE topic = '{BUS}'
+"""
+
+RECORDS_ONCE_SQL = f"""
+SELECT DISTINCT ON (topic, "partition", "offset") {RECORD} FROM change_records
+"""
+
+DECODED_VALUES_SQL = """
+SELECT DISTINCT topic, "partition", "offset", decode(value) AS value_text FROM change_records
+"""
+
+BUS_SLICE_MARCH_4_TO_6_SQL = f"""
+WITH r AS ({BUS_RECORDS_ONCE_SQL}),
+s AS (SELECT "partition", min("offset") AS lo FROM r WHERE "timestamp" >= TIMESTAMPTZ '2026-03-04 00:00:00+00' GROUP BY 1),
+e AS (SELECT "partition", min("offset") AS hi FROM r WHERE "timestamp" >= TIMESTAMPTZ '2026-03-06 00:00:00+00' GROUP BY 1)
+SELECT {", ".join("r." + c.strip() for c in RECORD.split(","))}
+FROM r JOIN s ON r."partition" = s."partition" LEFT JOIN e ON r."partition" = e."partition"
+WHERE r."offset" >= s.lo AND (e.hi IS NULL OR r."offset" < e.hi)
+"""
+
+PRODUCER_RETRIES_SQL = """
+WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", key, value FROM change_records),
+l AS (
+  SELECT *, lag("offset") OVER w AS po, lag(key) OVER w AS pk, lag(value) OVER w AS pv
+  FROM r WINDOW w AS (PARTITION BY topic, "partition" ORDER BY "offset")
+)
+SELECT topic, "partition", "offset", po AS original_offset FROM l
+WHERE po IS NOT NULL AND key IS NOT DISTINCT FROM pk AND value IS NOT DISTINCT FROM pv
+"""
+
+COMPACTED_BUS_LOG_SQL = f"""
+WITH r AS ({BUS_RECORDS_ONCE_SQL})
+SELECT decode(key) AS key_text, "partition", "offset", decode(value) AS value_text FROM r
+QUALIFY row_number() OVER (PARTITION BY key ORDER BY "offset" DESC, "partition" DESC) = 1 AND value IS NOT NULL
+"""
+
+HOURLY_VOLUME_SQL = """
+WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM change_records),
+js AS (SELECT *, CASE WHEN octet_length(value) > 0 AND json_valid(decode(value)) THEN decode(value)::JSON END AS j FROM r),
+k AS (
+  SELECT topic, to_timestamp(floor(epoch("timestamp") / 3600) * 3600) AS hour,
+         CASE
+           WHEN json_type(j) = 'OBJECT' AND json_type(j, '$.payload') = 'OBJECT' AND json_type(j, '$.payload.op') = 'VARCHAR'
+             THEN json_extract_string(j, '$.payload.op')
+           WHEN json_type(j) = 'OBJECT' AND json_type(j, '$.payload') = 'OBJECT' AND json_type(j, '$.payload.ddl') IS NOT NULL
+                AND coalesce(json_type(j, '$.payload.op'), 'NULL') = 'NULL' THEN 'schema_change'
+           WHEN value IS NULL THEN 'tombstone'
+           ELSE 'invalid'
+         END AS kind
+  FROM js
+)
+SELECT topic, hour, kind, count(*) AS records FROM k GROUP BY ALL
+"""
+
+ROUTED_CHANGES_SQL = f"""
+WITH {_classified_sql(topics="TRUE")},
+l AS (
+  SELECT topic, "partition", "offset", op,
+         'fleetcdc.' || json_extract_string(j, '$.payload.source.db') || '.' || json_extract_string(j, '$.payload.source.table') AS label,
+         json_extract_string(j, '$.payload.source.db') AS db
+  FROM classified WHERE is_env AND json_type(j, '$.payload.op') = 'VARCHAR'
+)
+SELECT topic, "partition", "offset", label, op FROM l
+WHERE db IN ('transit') AND label IN ('fleetcdc.transit.bus_status', 'fleetcdc.transit.tram_status')
+"""
+
+LATE_CHANGES_PER_ROUTE_SQL = f"""
+WITH {_classified_sql()},
+s AS (
+  SELECT "routeId", event_time,
+         max(event_time) OVER (PARTITION BY "partition", record_id ORDER BY "offset"
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+  FROM classified WHERE reason IS NULL
+)
+SELECT "routeId", count(*) AS late_images, max(seen - event_time) AS max_lateness_ms FROM s
+WHERE seen > event_time GROUP BY 1
+"""
+
+BROKEN_FIELDS_SQL = f"""
+WITH {_classified_sql()},
+f AS (
+  SELECT "offset", unnest([{", ".join(f"CASE WHEN \"bad_{n}\" THEN '{n}' END" for n in BUS_REPORTS.names)}]) AS field
+  FROM classified WHERE after_obj
+)
+SELECT field, count(*) AS records, min("offset") AS example_offset FROM f WHERE field IS NOT NULL GROUP BY field
+"""
+
+UNDECLARED_FIELDS_SQL = f"""
+WITH {_classified_sql()},
+f AS (SELECT "timestamp", unnest(json_keys(j, '$.payload.after')) AS field FROM classified WHERE after_obj)
+SELECT field, count(*) AS records, min("timestamp") AS first_seen, max("timestamp") AS last_seen FROM f
+WHERE field NOT IN ({", ".join(f"'{n}'" for n in BUS_REPORTS.names)}) GROUP BY field
+"""
+
 ORACLES: dict[str, str] = {
     "quarantine_rejects": REJECTED_RECORDS_SQL,
     "latest_per_key": NEWEST_IMAGE_PER_IDENTITY_SQL,
@@ -284,4 +382,15 @@ ORACLES: dict[str, str] = {
     "latest_position_per_vehicle": LATEST_POSITION_PER_VEHICLE_SQL,
     "fill_generated_columns": GENERATED_KEYS_SQL,
     "check_constraints": CONSTRAINT_VIOLATIONS_SQL,
+    "read_change_stream": BUS_RECORDS_ONCE_SQL,
+    "dedupe_redelivered": RECORDS_ONCE_SQL,
+    "decode_value": DECODED_VALUES_SQL,
+    "read_offset_range": BUS_SLICE_MARCH_4_TO_6_SQL,
+    "collapse_producer_retries": PRODUCER_RETRIES_SQL,
+    "compact_change_log": COMPACTED_BUS_LOG_SQL,
+    "change_volume_by_hour": HOURLY_VOLUME_SQL,
+    "route_changes": ROUTED_CHANGES_SQL,
+    "late_change_report": LATE_CHANGES_PER_ROUTE_SQL,
+    "corrupt_field_report": BROKEN_FIELDS_SQL,
+    "schema_drift_report": UNDECLARED_FIELDS_SQL,
 }
