@@ -40,7 +40,7 @@ def snapshot_to_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _read_published(spark: SparkSession, path: str) -> DataFrame:
     recs = read_topic(spark, TopicSource(path=path))
-    p = parse_changes(recs, SPEC)
+    p = parse_changes(recs, SPEC, before="all")
     return p.select("topic", record_key(p, SPEC.key).alias(SPEC.key), "op", "before", "after")
 
 

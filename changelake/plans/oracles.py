@@ -361,6 +361,161 @@ SELECT field, count(*) AS records, min("timestamp") AS first_seen, max("timestam
 WHERE field NOT IN ({", ".join(f"'{n}'" for n in BUS_REPORTS.names)}) GROUP BY field
 """
 
+NAMES = BUS_REPORTS.names
+OTHERS = [n for n in NAMES if n != "record_id"]
+
+
+def _wire_struct(alias: str) -> str:
+    parts = []
+    for f in BUS_REPORTS.fields:
+        c = f'{alias}."{f.name}"'
+        if f.wire == "flag":
+            c = f"CASE WHEN {c} THEN 1 WHEN NOT {c} THEN 0 END"
+        elif f.wire == "millis":
+            c = f"epoch_us({c}) // 1000"
+        elif f.name == "record_id":
+            c = f"CAST({c} AS INTEGER)"
+        parts.append(f"'{f.name}': {c}")
+    return f"CASE WHEN {alias}.record_id IS NULL THEN NULL ELSE {{{', '.join(parts)}}} END"
+
+
+SNAPSHOT_DIFF_SQL = f"""
+SELECT coalesce(o.record_id, n.record_id) AS record_id,
+       CASE WHEN o.record_id IS NULL THEN 'c' WHEN n.record_id IS NULL THEN 'd' ELSE 'u' END AS op,
+       {_wire_struct("o")} AS before, {_wire_struct("n")} AS after
+FROM bus_status_earlier o FULL JOIN bus_status n ON o.record_id = n.record_id
+WHERE o.record_id IS NULL OR n.record_id IS NULL OR {" OR ".join(f'o."{c}" IS DISTINCT FROM n."{c}"' for c in OTHERS)}
+"""
+
+WIRE_TYPED_SOURCE_SQL = f"""
+SELECT {", ".join(f'"{n}"' if n not in ("predictable", "event_time") else ("CASE WHEN predictable THEN 1 WHEN NOT predictable THEN 0 END AS predictable" if n == "predictable" else "epoch_us(event_time) // 1000 AS event_time") for n in NAMES)}
+FROM bus_status
+"""
+
+LOGICAL_TYPED_VERSIONS_SQL = f"""
+SELECT DISTINCT ON (batch_id, "routeId", record_id) batch_id,
+       {", ".join(f'"{n}"' if n not in ("predictable", "event_time") else ("CASE predictable WHEN 1 THEN TRUE WHEN 0 THEN FALSE END AS predictable" if n == "predictable" else "make_timestamp(event_time * 1000) AS event_time") for n in NAMES)}
+FROM lake_versions
+"""
+
+LAKE_VERSUS_SOURCE_SQL = f"""
+WITH lake AS (
+  SELECT * FROM ({LOGICAL_TYPED_VERSIONS_SQL.replace("DISTINCT ON (batch_id, \"routeId\", record_id) batch_id,", "batch_id, seq,")}) l
+  QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY batch_id DESC, seq DESC) = 1
+),
+j AS (
+  SELECT coalesce(l.record_id, s.record_id) AS record_id, l.record_id IS NULL AS missing, s.record_id IS NULL AS extra,
+         list_filter([{", ".join(f"CASE WHEN l.\"{c}\" IS DISTINCT FROM s.\"{c}\" THEN '{c}' END" for c in OTHERS)}],
+                     lambda x: x IS NOT NULL) AS diffs
+  FROM lake l FULL JOIN bus_status s ON l.record_id = s.record_id
+)
+SELECT record_id, CASE WHEN missing THEN 'missing' WHEN extra THEN 'extra' ELSE 'differs' END AS status,
+       CASE WHEN missing OR extra THEN []::VARCHAR[] ELSE diffs END AS diff_columns
+FROM j WHERE missing OR extra OR len(diffs) > 0
+"""
+
+MIRROR_UPSERT_SQL = f"""
+WITH {_classified_sql()},
+cur AS (
+  SELECT {COLS}, seq FROM lake_versions
+  QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY batch_id DESC, seq DESC) = 1
+),
+ev AS (
+  SELECT {COLS}, "offset" AS seq, "partition", FALSE AS del, 1 AS src FROM classified WHERE reason IS NULL
+  UNION ALL
+  SELECT {", ".join(f'"b_{n}"' for n in NAMES)}, "offset", "partition", TRUE, 1
+  FROM classified WHERE reason = 'delete' AND b_record_id IS NOT NULL
+  UNION ALL
+  SELECT {COLS}, seq, NULL, FALSE, 0 FROM cur
+)
+SELECT {COLS}, seq FROM ev
+QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY seq DESC, src DESC, "partition" DESC NULLS LAST) = 1 AND NOT del
+"""
+
+POLICY_DISAGREEMENTS_SQL = f"""
+WITH a AS ({ARRIVAL_UPSERT_SQL}), e AS ({EVENT_TIME_UPSERT_SQL})
+SELECT coalesce(a."routeId", e."routeId") AS "routeId", coalesce(a.record_id, e.record_id) AS record_id,
+       a.seq AS arrival_seq, e.seq AS event_time_seq, a.event_time AS arrival_event_time, e.event_time AS event_time_event_time
+FROM a FULL JOIN e ON a."routeId" = e."routeId" AND a.record_id = e.record_id
+WHERE a.seq IS DISTINCT FROM e.seq
+"""
+
+HOURLY_ARRIVAL_SQL = f"""
+WITH {_classified_sql()}
+SELECT {COLS}, "offset" AS seq FROM classified WHERE reason IS NULL
+QUALIFY row_number() OVER (PARTITION BY "routeId", record_id
+                           ORDER BY floor(epoch("timestamp") / 3600) DESC, event_time DESC, "offset" DESC) = 1
+"""
+
+STAMPED_NEXT_COMMIT_SQL = f"""
+WITH b AS ({NEWEST_IMAGE_PER_IDENTITY_SQL})
+SELECT b.*, (SELECT max(batch_id) + 1 FROM lake_versions) AS batch_id, CAST(record_id AS VARCHAR) AS record_key,
+       CAST("routeId" AS VARCHAR) AS partition_path
+FROM b
+"""
+
+FROM_MARCH_5_SQL = f"""
+WITH {_classified_sql()},
+starts AS (SELECT "partition", min("offset") AS lo FROM classified
+           WHERE "timestamp" >= TIMESTAMPTZ '2026-03-05 00:00:00+00' GROUP BY 1)
+SELECT {COLS}, c."offset" AS seq FROM classified c JOIN starts s ON c."partition" = s."partition"
+WHERE c.reason IS NULL AND c."offset" >= s.lo
+QUALIFY row_number() OVER (PARTITION BY "routeId", record_id ORDER BY event_time DESC, c."offset" DESC) = 1
+"""
+
+SNAPSHOT_THEN_MIRROR_SQL = f"""
+WITH {_classified_sql()},
+snap AS (SELECT unnest({_wire_struct("e")}), -1::BIGINT AS seq, -1 AS "partition", FALSE AS del FROM bus_status_earlier e),
+ev AS (
+  SELECT * FROM snap
+  UNION ALL
+  SELECT {COLS}, "offset", "partition", FALSE FROM classified WHERE reason IS NULL
+  UNION ALL
+  SELECT {", ".join(f'"b_{n}"' for n in NAMES)}, "offset", "partition", TRUE
+  FROM classified WHERE reason = 'delete' AND b_record_id IS NOT NULL
+)
+SELECT {", ".join(f'CAST("{n}" AS BIGINT) AS record_id' if n == "record_id" else f'"{n}"' for n in NAMES)}, seq FROM ev
+QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY seq DESC, "partition" DESC) = 1 AND NOT del
+"""
+
+ROUTE_PARTITION_SUMMARY_SQL = f"""
+WITH t AS ({NEWEST_IMAGE_PER_IDENTITY_SQL})
+SELECT "routeId", count(*) AS rows, count(DISTINCT id) AS vehicles, min(event_time) AS min_event_time,
+       max(event_time) AS max_event_time, count(*) / sum(count(*)) OVER () AS share
+FROM t GROUP BY "routeId"
+"""
+
+REPORTS_IN_SEVERAL_ROUTES_SQL = f"""
+WITH t AS ({NEWEST_IMAGE_PER_IDENTITY_SQL})
+SELECT record_id, CAST(count(DISTINCT "routeId") AS INTEGER) AS route_count, list_sort(list(DISTINCT "routeId")) AS routes
+FROM t GROUP BY record_id HAVING count(DISTINCT "routeId") >= 2
+"""
+
+ROUTES_100_TO_199_SQL = f"""
+SELECT * FROM ({NEWEST_IMAGE_PER_IDENTITY_SQL}) t WHERE "routeId" BETWEEN 100 AND 199
+"""
+
+PER_TABLE_NEWEST_SQL = f"""
+WITH {_classified_sql(topics="topic IN ('fleetcdc.transit.bus_status', 'fleetcdc.transit.tram_status')")}
+SELECT split_part(topic, '.', 3) AS table_name, {COLS}, "offset" AS seq FROM classified WHERE reason IS NULL
+QUALIFY row_number() OVER (PARTITION BY topic, "routeId", record_id ORDER BY event_time DESC, "offset" DESC) = 1
+"""
+
+AFTER_IMAGE_COLUMNS_SQL = f"""
+WITH {_classified_sql()}
+SELECT topic, "partition", "offset", {COLS} FROM classified
+"""
+
+ACCEPTED_INCOMING_SQL = f"""
+WITH f AS ({GENERATED_KEYS_SQL}), v AS ({CONSTRAINT_VIOLATIONS_SQL})
+SELECT f.* FROM f WHERE row_seq NOT IN (SELECT row_seq FROM v)
+"""
+
+VIOLATION_CODE_COUNTS_SQL = f"""
+WITH v AS ({CONSTRAINT_VIOLATIONS_SQL})
+SELECT code, count(*) AS rows FROM (SELECT unnest(violations) AS code FROM v) GROUP BY code
+"""
+
 ORACLES: dict[str, str] = {
     "quarantine_rejects": REJECTED_RECORDS_SQL,
     "latest_per_key": NEWEST_IMAGE_PER_IDENTITY_SQL,
@@ -393,4 +548,26 @@ ORACLES: dict[str, str] = {
     "late_change_report": LATE_CHANGES_PER_ROUTE_SQL,
     "corrupt_field_report": BROKEN_FIELDS_SQL,
     "schema_drift_report": UNDECLARED_FIELDS_SQL,
+    "diff_to_changes": SNAPSHOT_DIFF_SQL,
+    "capture_table_diff": SNAPSHOT_DIFF_SQL,
+    "convert_to_wire_types": WIRE_TYPED_SOURCE_SQL,
+    "convert_from_wire_types": LOGICAL_TYPED_VERSIONS_SQL,
+    "reconcile_lake_with_source": LAKE_VERSUS_SOURCE_SQL,
+    "upsert_mirror": MIRROR_UPSERT_SQL,
+    "policy_disagreements": POLICY_DISAGREEMENTS_SQL,
+    "hourly_batch_upsert": HOURLY_ARRIVAL_SQL,
+    "stamp_versions": STAMPED_NEXT_COMMIT_SQL,
+    "start_from_offsets": FROM_MARCH_5_SQL,
+    "snapshot_then_stream": SNAPSHOT_THEN_MIRROR_SQL,
+    "table_partition_summary": ROUTE_PARTITION_SUMMARY_SQL,
+    "partition_move_audit": REPORTS_IN_SEVERAL_ROUTES_SQL,
+    "read_routes": ROUTES_100_TO_199_SQL,
+    "multi_table_stream_upsert": PER_TABLE_NEWEST_SQL,
+    "extract_after_image": AFTER_IMAGE_COLUMNS_SQL,
+    "load_incoming_reports": ACCEPTED_INCOMING_SQL,
+    "constraint_violation_summary": VIOLATION_CODE_COUNTS_SQL,
+    "write_partitioned": ARRIVAL_UPSERT_SQL,
+    "resume_from_checkpoint": NEWEST_IMAGE_PER_IDENTITY_SQL,
+    "scheduled_catch_up": NEWEST_IMAGE_PER_IDENTITY_SQL,
+    "recover_failed_commit": NEWEST_IMAGE_PER_IDENTITY_SQL,
 }

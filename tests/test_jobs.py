@@ -47,6 +47,27 @@ JOBS = {
     "late_change_report": envelope_jobs.late_change_report,
     "corrupt_field_report": envelope_jobs.corrupt_field_report,
     "schema_drift_report": envelope_jobs.schema_drift_report,
+    "diff_to_changes": capture_jobs.diff_to_changes,
+    "capture_table_diff": capture_jobs.capture_table_diff,
+    "convert_to_wire_types": capture_jobs.convert_to_wire_types,
+    "convert_from_wire_types": lake_jobs.convert_from_wire_types,
+    "reconcile_lake_with_source": lake_jobs.reconcile_lake_with_source,
+    "upsert_mirror": lake_jobs.upsert_mirror,
+    "policy_disagreements": lake_jobs.policy_disagreements,
+    "hourly_batch_upsert": lake_jobs.hourly_batch_upsert,
+    "stamp_versions": envelope_jobs.stamp_versions,
+    "start_from_offsets": stream_jobs.start_from_offsets,
+    "snapshot_then_stream": stream_jobs.snapshot_then_stream,
+    "table_partition_summary": stream_jobs.table_partition_summary,
+    "partition_move_audit": stream_jobs.partition_move_audit,
+    "read_routes": stream_jobs.read_routes,
+    "multi_table_stream_upsert": stream_jobs.multi_table_stream_upsert,
+    "extract_after_image": envelope_jobs.extract_after_image,
+    "load_incoming_reports": capture_jobs.load_incoming_reports,
+    "constraint_violation_summary": capture_jobs.constraint_violation_summary,
+    "write_partitioned": lake_jobs.write_partitioned,
+    "resume_from_checkpoint": stream_jobs.resume_from_checkpoint,
+    "scheduled_catch_up": stream_jobs.scheduled_catch_up,
 }
 SCALES = ["sf0.001", "odd"]
 
@@ -57,7 +78,11 @@ def _value(v):
     if isinstance(v, (bytes, bytearray)):
         return bytes(v)
     if isinstance(v, list):
-        return tuple(v)
+        return tuple(_value(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_value(x) for x in v.values())
+    if isinstance(v, tuple):
+        return tuple(_value(x) for x in v)
     if isinstance(v, datetime.datetime) and v.tzinfo is not None:
         return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     return v
