@@ -102,6 +102,7 @@ class LakeSink:
             "topic", "partition", "offset", "timestamp", "reason", "before", "after",
             F.when(F.col("reason").isNotNull(), F.col("value_text")).alias("value_text"),
         ).persist(StorageLevel.MEMORY_AND_DISK)
+        self._cached = []
         try:
             if self.rejects:
                 rejected = dedupe_copies(
@@ -120,11 +121,15 @@ class LakeSink:
             )
         finally:
             narrow.unpersist()
+            for df in self._cached:
+                df.unpersist()
 
     def _upsert_content(self, spark: SparkSession, parsed: DataFrame) -> DataFrame:
         images = usable_images(parsed, self.spec)
         latest = newest_images(images, self.spec)
-        where = touched_filter(latest, self.spec.partition_by)
+        # The images hold the same partition values as their precombined rows;
+        # reading them from the cached parse avoids running the precombine twice.
+        where = touched_filter(images, self.spec.partition_by)
         current = read_table(spark, self.table, self.schema, where=where)
         return upsert(current, latest, self.spec, self.policy)
 
@@ -135,6 +140,7 @@ class LakeSink:
         merge is staged under ``tag`` and published like a micro-batch;
         loading the same rows again changes nothing.
         """
+        self._cached = []
         if self.policy == "mirror":
             content = self._mirror_events_content(spark, images.withColumn("deleted", F.lit(False)))
         else:
@@ -143,6 +149,8 @@ class LakeSink:
             content = upsert(current, latest, self.spec, self.policy)
         stage = f"{self.stage}/load-{tag}/rows"
         content.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(stage)
+        for df in self._cached:
+            df.unpersist()
         write_partitioned(spark.read.schema(self.schema).parquet(stage), self.table, self.spec.partition_by)
 
     def _mirror_content(self, spark: SparkSession, parsed: DataFrame) -> DataFrame:
@@ -163,7 +171,10 @@ class LakeSink:
             won.join(stored_seq, key, "left")
             .where(F.col("_stored_seq").isNull() | (F.col("seq") >= F.col("_stored_seq")))
             .drop("_stored_seq")
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
+        # Used for the partition list and again for the content; released after staging.
+        self._cached.append(changed)
         # Rows of changed keys left behind in other partitions become markers.
         same_partition = F.lit(True)
         for c in parts:
