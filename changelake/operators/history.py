@@ -65,6 +65,12 @@ def retain_versions(history: DataFrame, spec: TableSpec, commits: int = 2) -> Da
 
 def stamp_versions(rows: DataFrame, spec: TableSpec, batch_id: int) -> DataFrame:
     """Lake metadata columns for the rows of one commit: batch id, record key and partition path."""
-    from changelake.streaming.lake_sink import stamp_batch
-
-    return stamp_batch(rows, spec, batch_id)
+    part = spec.partition_by[0] if len(spec.partition_by) == 1 else None
+    path = (
+        F.col(part).cast("string")
+        if part
+        else F.concat_ws("/", *[F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in spec.partition_by])
+    )
+    return rows.withColumns(
+        {"batch_id": F.lit(batch_id).cast("bigint"), "record_key": F.col(spec.key).cast("string"), "partition_path": path}
+    )

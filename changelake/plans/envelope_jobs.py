@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from changelake.functions.envelope import (
     after_image_columns,
-    delete_events,
     envelope_columns,
     mirror_events,
     parse_changes,

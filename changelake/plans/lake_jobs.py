@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from changelake.functions.wire import to_logical_types
 from changelake.operators import history
-from changelake.operators.merge import current_rows, latest_per_key, mirror_merge, newest_images, upsert as merge
+from changelake.operators.merge import current_rows, latest_per_key, mirror_merge, upsert as merge
 from changelake.plans.common import REPORT_COLUMNS, SPEC, lake_versions, stored_columns, table
 from changelake.plans.common import parsed
 from changelake.functions.envelope import mirror_events
@@ -96,8 +96,8 @@ def current_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival policy: the precombined batch replaces stored rows of the same (routeId, record_id)."""
-    batch = newest_images(images(spark, data_dir), SPEC)
-    return merge(current_table(spark, data_dir), batch.select(*stored_columns("bigint")), SPEC, "arrival")
+    batch = images(spark, data_dir).select(*stored_columns("bigint"))
+    return merge(current_table(spark, data_dir), batch, SPEC, "arrival")
 
 
 def upsert_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +119,7 @@ def write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     base, stage = f"{work}/table", f"{work}/stage"
     schema = stored_schema(SPEC, key_type=T.LongType())
     write_partitioned_table(current_table(spark, data_dir), base, replace="all")
-    batch = newest_images(images(spark, data_dir), SPEC).select(*stored_columns("bigint"))
+    batch = images(spark, data_dir).select(*stored_columns("bigint"))
     touched = read_table(spark, base, schema, where=touched_filter(batch, SPEC.partition_by))
     merge(touched, batch, SPEC, "arrival").write.mode("errorifexists").parquet(stage)
     write_partitioned_table(spark.read.schema(schema).parquet(stage), base, replace="touched")
@@ -134,7 +134,7 @@ def policy_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows on which the arrival and event-time policies pick different images."""
     current = current_table(spark, data_dir)
     img = images(spark, data_dir).select(*stored_columns("bigint"))
-    arrival = merge(current, newest_images(img, SPEC), SPEC, "arrival")
+    arrival = merge(current, img, SPEC, "arrival")
     event = merge(current, img, SPEC, "event_time")
     a = arrival.select(*SPEC.identity, F.col("seq").alias("arrival_seq"), F.col("event_time").alias("arrival_event_time"))
     e = event.select(*SPEC.identity, F.col("seq").alias("event_time_seq"), F.col("event_time").alias("event_time_event_time"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changelake.functions.wire import wire_image
@@ -141,8 +141,6 @@ def partition_move_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, vehicles, event-time span and share of the table per route partition."""
-    from pyspark.sql import Window
-
     t = stream_upsert(spark, data_dir)
     g = t.groupBy("routeId").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.functions.envelope import decode_value as decode
+from changelake.functions.envelope import parse_changes
 from changelake.operators.merge import latest_per_key
 from changelake.operators.ordered import previous_row
-from changelake.plans.common import SPEC, parsed, records
-from changelake.functions.envelope import parse_changes
+from changelake.plans.common import SPEC, records
 from changelake.sources.topic import POSITION, dedupe_copies, offset_range, offsets_at
 
 
@@ -92,5 +92,5 @@ def change_volume_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 __all__ = [
     "read_change_stream", "read_offset_range", "decode_value", "dedupe_redelivered", "collapse_producer_retries",
-    "compact_change_log", "offset_ranges", "change_volume_by_hour", "parsed",
+    "compact_change_log", "offset_ranges", "change_volume_by_hour",
 ]

@@ -32,7 +32,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changelake.functions.envelope import mirror_events, parse_changes, usable_images
-from changelake.operators.merge import latest_per_key, newest_images, upsert
+from changelake.operators.history import stamp_versions
+from changelake.operators.merge import latest_per_key, upsert
 from changelake.sources.lake import DELETED, read_table, stored_schema, write_partitioned
 from changelake.sources.topic import dedupe_copies, path_exists, spread
 from changelake.spec import TableSpec
@@ -126,12 +127,10 @@ class LakeSink:
 
     def _upsert_content(self, spark: SparkSession, parsed: DataFrame) -> DataFrame:
         images = usable_images(parsed, self.spec)
-        latest = newest_images(images, self.spec)
-        # The images hold the same partition values as their precombined rows;
-        # reading them from the cached parse avoids running the precombine twice.
         where = touched_filter(images, self.spec.partition_by)
         current = read_table(spark, self.table, self.schema, where=where)
-        return upsert(current, latest, self.spec, self.policy)
+        # upsert precombines the batch itself under either policy.
+        return upsert(current, images, self.spec, self.policy)
 
     def load(self, spark: SparkSession, images: DataFrame, tag: str) -> None:
         """Merge rows from outside the topic (e.g. an initial snapshot) under the sink's policy.
@@ -144,9 +143,8 @@ class LakeSink:
         if self.policy == "mirror":
             content = self._mirror_events_content(spark, images.withColumn("deleted", F.lit(False)))
         else:
-            latest = newest_images(images, self.spec)
-            current = read_table(spark, self.table, self.schema, where=touched_filter(latest, self.spec.partition_by))
-            content = upsert(current, latest, self.spec, self.policy)
+            current = read_table(spark, self.table, self.schema, where=touched_filter(images, self.spec.partition_by))
+            content = upsert(current, images, self.spec, self.policy)
         stage = f"{self.stage}/load-{tag}/rows"
         content.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(stage)
         for df in self._cached:
@@ -209,19 +207,7 @@ class LakeSink:
 
 def stamp_batch(images: DataFrame, spec: TableSpec, batch_id: int) -> DataFrame:
     """History columns for the rows one commit writes: batch id, record key and partition path as text."""
-    part = spec.partition_by[0] if len(spec.partition_by) == 1 else None
-    path = (
-        F.col(part).cast("string")
-        if part
-        else F.concat_ws("/", *[F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in spec.partition_by])
-    )
-    return images.withColumns(
-        {
-            "batch_id": F.lit(batch_id).cast("bigint"),
-            "record_key": F.col(spec.key).cast("string"),
-            "partition_path": path,
-        }
-    )
+    return stamp_versions(images, spec, batch_id)
 
 
 @dataclass

@@ -1,7 +1,6 @@
 import datetime
 import json
 
-from pyspark.sql import functions as F
 
 from changelake.sources.topic import RECORD_SCHEMA
 from changelake.spec import BUS_REPORTS

@@ -2,7 +2,6 @@
 
 import datetime
 
-from pyspark.sql import functions as F
 
 from changelake.operators.constraints import check_constraints, fill_generated_columns
 from changelake.spec import BUS_REPORTS

@@ -2,7 +2,6 @@
 
 import json
 
-from pyspark.sql import functions as F
 
 from changelake.functions.envelope import parse_changes, plain_after_image, usable_images
 from changelake.spec import BUS_REPORTS
