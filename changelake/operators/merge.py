@@ -50,9 +50,11 @@ def upsert(current: DataFrame, batch: DataFrame, spec: TableSpec, policy: str =
     current = current.select(*cols)
     batch = batch.select(*cols)
     if policy == "arrival":
-        latest = newest_images(batch, spec, seq)
-        kept = current.join(latest.select(*spec.identity), spec.identity, "left_anti").select(*cols)
-        return kept.unionByName(latest)
+        # Any batch image outranks the stored row; among batch images the
+        # greatest (ordering, seq) wins. One window over the union: one shuffle.
+        ranked = current.withColumn("_batch", F.lit(0)).unionByName(batch.withColumn("_batch", F.lit(1)))
+        won = latest_per_key(ranked, spec.identity, [F.desc("_batch"), F.desc(spec.ordering), F.desc(seq)])
+        return won.select(*cols)
     if policy == "event_time":
         return newest_images(current.unionByName(batch), spec, seq)
     raise ValueError(f"use mirror_merge for policy {policy!r}" if policy == "mirror" else f"unknown policy {policy!r}")

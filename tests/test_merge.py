@@ -71,7 +71,8 @@ def test_null_overwrites_stored_value(spark):
 
 
 def test_empty_batch_keeps_table(spark):
-    stored = frame(spark, EVENTS[:3]).drop("partition", "op")
+    # A stored table holds one row per (routeId, record_id).
+    stored = frame(spark, [EVENTS[1], EVENTS[2], EVENTS[4]]).drop("partition", "op")
     empty = stored.where(F.lit(False))
     assert result(upsert(stored, empty, BUS_REPORTS)) == result(stored)
 
