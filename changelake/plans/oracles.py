@@ -41,14 +41,15 @@ def _field_sql(img: str, name: str, wire: str) -> tuple[str, str]:
 
 
 def _classified_sql(topics: str = f"topic = '{BUS}'", where: str = "TRUE") -> str:
-    after_cols, before_cols, broken, flags = [], [], [], []
+    after_cols, before_cols, broken, flags, before_broken = [], [], [], [], []
     for f in BUS_REPORTS.fields:
         v, b = _field_sql("after", f.name, f.wire)
         after_cols.append(f"CASE WHEN after_obj THEN {v} END AS \"{f.name}\"")
         broken.append(f"(after_obj AND {b})")
         flags.append(f"(after_obj AND {b}) AS \"bad_{f.name}\"")
-        bv, _ = _field_sql("before", f.name, f.wire)
+        bv, bb = _field_sql("before", f.name, f.wire)
         before_cols.append(f"CASE WHEN before_obj THEN {bv} END AS \"b_{f.name}\"")
+        before_broken.append(f"(before_obj AND {bb})")
     return f"""
 rec AS (
   SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp", key, value
@@ -73,7 +74,7 @@ img AS (
 typed AS (
   SELECT topic, "partition", "offset", "timestamp", key, value, value_text, j, is_obj, is_env, op, after_obj, before_obj,
          {", ".join(after_cols)}, {", ".join(before_cols)}, {", ".join(flags)},
-         ({" OR ".join(broken)}) AS bad
+         ({" OR ".join(broken)}) AS bad, ({" OR ".join(before_broken)}) AS bad_before
   FROM img
 ),
 classified AS (
@@ -516,6 +517,26 @@ WITH v AS ({CONSTRAINT_VIOLATIONS_SQL})
 SELECT code, count(*) AS rows FROM (SELECT unnest(violations) AS code FROM v) GROUP BY code
 """
 
+def _image_struct(prefix: str, flag: str) -> str:
+    fields = ", ".join(f"'{n}': \"{prefix}{n}\"" for n in NAMES)
+    return f"CASE WHEN {flag} THEN {{{fields}}} END"
+
+
+PARSED_ENVELOPES_SQL = f"""
+WITH {_classified_sql()}
+SELECT topic, "partition", "offset", op,
+       CASE WHEN is_env THEN json_extract_string(j, '$.payload.source.db') END AS source_db,
+       CASE WHEN is_env THEN json_extract_string(j, '$.payload.source.table') END AS source_table,
+       {_image_struct("b_", "before_obj")} AS before,
+       {_image_struct("", "after_obj")} AS after,
+       CASE WHEN (octet_length(value) > 0 AND NOT is_obj) OR bad OR bad_before THEN value_text END AS corrupt
+FROM classified
+"""
+
+SNAPSHOT_RECORDS_SQL = f"""
+SELECT 'fleetcdc.transit.bus_status' AS topic, record_id, 'r' AS op, {_wire_struct("s")} AS after FROM bus_status s
+"""
+
 ORACLES: dict[str, str] = {
     "quarantine_rejects": REJECTED_RECORDS_SQL,
     "latest_per_key": NEWEST_IMAGE_PER_IDENTITY_SQL,
@@ -570,4 +591,6 @@ ORACLES: dict[str, str] = {
     "resume_from_checkpoint": NEWEST_IMAGE_PER_IDENTITY_SQL,
     "scheduled_catch_up": NEWEST_IMAGE_PER_IDENTITY_SQL,
     "recover_failed_commit": NEWEST_IMAGE_PER_IDENTITY_SQL,
+    "parse_envelope": PARSED_ENVELOPES_SQL,
+    "initial_snapshot_capture": SNAPSHOT_RECORDS_SQL,
 }
