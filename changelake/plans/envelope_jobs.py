@@ -131,11 +131,15 @@ def capture_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_keys_per_route(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per route: usable images (exact) and an estimate of distinct reports (HyperLogLog++)."""
+    """Per route: usable images (exact) and an estimate of distinct reports.
+
+    The estimate is a DataSketches HLL sketch (lgConfigK 14, about 0.8% standard
+    error): exact while a route has few reports, a fixed-size mergeable sketch
+    per route beyond that, so the aggregation shuffles sketches, not keys.
+    """
     img = images(spark, data_dir).select(*POSITION, "routeId", "record_id").dropDuplicates(POSITION)
-    return img.groupBy("routeId").agg(
-        F.count(F.lit(1)).alias("images"), F.approx_count_distinct("record_id", 0.01).cast("double").alias("approx_reports")
-    )
+    agg = img.groupBy("routeId").agg(F.count(F.lit(1)).alias("images"), F.hll_sketch_agg("record_id", 14).alias("_sketch"))
+    return agg.select("routeId", "images", F.hll_sketch_estimate("_sketch").cast("double").alias("approx_reports"))
 
 
 def net_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -165,3 +165,59 @@ def test_event_time_policy_ignores_batch_split(spark, data_root, scale):
     early = imgs.where(F.col("offset") % 2 == 1).drop("offset")
     split = upsert(upsert(empty, late, BUS_REPORTS, "event_time"), early, BUS_REPORTS, "event_time")
     assert canon(map(tuple, whole.collect())) == canon(map(tuple, split.collect()))
+
+
+def _usable_sql(select: str) -> str:
+    from changelake.plans.oracles import _classified_sql
+
+    return f"WITH {_classified_sql()} {select}"
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_lag_percentiles_within_five_percent_of_nearest_rank(utc, data_root, scale):
+    import math
+
+    d = f"{data_root}/{scale}"
+    got = {r["day"]: r for r in envelope_jobs.capture_lag_percentiles(utc, d).collect()}
+    lags = duck(d).execute(_usable_sql(
+        "SELECT CAST(to_timestamp(floor(epoch(\"timestamp\") / 86400) * 86400) AS DATE) AS day, "
+        "epoch_ms(\"timestamp\") - CAST(json_extract_string(j, '$.payload.source.ts_ms') AS BIGINT) AS lag "
+        "FROM classified WHERE reason IS NULL AND op IN ('c', 'u') "
+        "AND json_type(j, '$.payload.source.ts_ms') IN ('BIGINT', 'UBIGINT')"
+    )).fetchall()
+    by_day = {}
+    for day, lag in lags:
+        by_day.setdefault(day, []).append(lag)
+    assert set(got) == set(by_day)
+    for day, values in by_day.items():
+        values.sort()
+        assert got[day]["records"] == len(values)
+        for p, col in ((0.5, "p50_ms"), (0.95, "p95_ms"), (0.99, "p99_ms")):
+            exact = values[max(0, math.ceil(p * len(values)) - 1)]
+            assert abs(got[day][col] - exact) <= 0.05 * abs(exact)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_distinct_reports_within_five_percent(spark, data_root, scale):
+    d = f"{data_root}/{scale}"
+    got = {r["routeId"]: r for r in envelope_jobs.approx_distinct_keys_per_route(spark, d).collect()}
+    want = duck(d).execute(_usable_sql(
+        'SELECT "routeId", count(*), count(DISTINCT record_id) FROM classified WHERE reason IS NULL GROUP BY 1'
+    )).fetchall()
+    assert set(got) == {r[0] for r in want}
+    for route, images, exact in want:
+        assert got[route]["images"] == images
+        assert abs(got[route]["approx_reports"] - exact) <= 0.05 * exact
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_history_append_holds_every_usable_image_once(spark, data_root, scale):
+    d = f"{data_root}/{scale}"
+    hist = stream_jobs.stream_history_append(spark, d)
+    want = duck(d).execute(_usable_sql(
+        f'SELECT {", ".join(chr(34) + n + chr(34) for n in BUS_REPORTS.names)}, "offset", "partition" FROM classified WHERE reason IS NULL'
+    )).fetchall()
+    got = hist.select(*BUS_REPORTS.names, "seq", "partition").collect()
+    assert canon(map(tuple, got)) == canon(want)
+    assert hist.select("batch_id").distinct().count() == 1
+    assert hist.where("record_key <> CAST(record_id AS STRING) OR partition_path <> CAST(routeId AS STRING)").count() == 0
