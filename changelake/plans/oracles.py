@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what jobs return, used to test them.
+"""Expected results as SQL (DuckDB dialect): independent statements of what jobs return, used to test them.
 
 Each statement reads the tables as views under their own names. The record
 classification is written independently of the Spark code: DuckDB's JSON

@@ -1,4 +1,4 @@
-"""Table contracts.
+"""Table specifications.
 
 A ``TableSpec`` describes one captured source table: its columns with their
 logical (source) types and wire (change envelope) types, its record key, the

@@ -1,4 +1,4 @@
-"""Generated keys and table rules against a row-by-row reference."""
+"""Generated keys and table rules against a row-by-row walk."""
 
 import datetime
 

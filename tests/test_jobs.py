@@ -1,4 +1,4 @@
-"""Jobs over the test tables, checked against reference SQL and against laws they must keep."""
+"""Jobs over the test tables, checked against independent SQL and against laws they must keep."""
 
 import datetime
 import os
@@ -113,7 +113,7 @@ def duck(data_dir):
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_matches_reference_sql(utc, data_root, scale, name):
+def test_matches_expected_sql(utc, data_root, scale, name):
     data_dir = f"{data_root}/{scale}"
     got = canon(tuple(r) for r in JOBS[name](utc, data_dir).collect())
     want = canon(duck(data_dir).execute(ORACLES[name]).fetchall())
