@@ -120,3 +120,20 @@ def test_read_routes_prunes_partitions(spark, workdir, capsys):
     plan = capsys.readouterr().out
     assert "PartitionFilters: [isnotnull(routeId" in plan and "routeId#" in plan
     assert table_rows(df) == [(1, 150, 10, 10)]
+
+
+def test_preview_prints_every_record(spark, workdir):
+    land(spark, f"{workdir}/topic", [
+        (0, 10, envelope("c", report(1, 7, 10, 1000))),
+        (0, 10, envelope("c", report(1, 7, 10, 1000))),  # landed twice: shown twice
+        (0, 11, None),
+    ])
+    from changelake.streaming.runner import preview_stream
+
+    src = TopicSource(path=f"{workdir}/topic", topics=("fleetcdc.transit.bus_status",))
+    q = preview_stream(spark, src, BUS_REPORTS, sink="memory", queryName="preview_rows")
+    q.processAllAvailable()
+    q.stop()
+    rows = spark.table("preview_rows").collect()
+    assert len(rows) == 3
+    assert sorted((r["record_id"], r["kph"]) for r in rows if r["record_id"] is not None) == [(1, 10), (1, 10)]
