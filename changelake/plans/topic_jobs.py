@@ -39,8 +39,8 @@ def dedupe_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collapse_producer_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records equal in key and value bytes to the record just before them in their topic partition."""
-    recs = dedupe_copies(records(spark, data_dir, ()).select(*POSITION, "key", "value"))
-    prev = previous_row(recs, "offset", ["key", "value"], groups=["topic", "partition"])
+    recs = records(spark, data_dir, ()).select(*POSITION, "key", "value")
+    prev = previous_row(recs, "offset", ["key", "value"], groups=["topic", "partition"], distinct_on=POSITION)
     retry = F.col("prev_offset").isNotNull() & F.col("key").eqNullSafe(F.col("prev_key")) & F.col("value").eqNullSafe(
         F.col("prev_value")
     )
