@@ -9,10 +9,10 @@ and passes only what survives to the next:
 1. *Sampled shingles first* (a quarter of the hash space), rarest first. A set
    whose first ``slack + 1`` occur in no other set has no partner. This reads
    every text but moves a quarter of its shingles.
-2. *All shingles, rarest first*, over the sets that are left.
-3. *A band of the hash space first, rarest first inside it*: pairs of sets are
-   formed only within the posting list of a shared prefix shingle.
-4. *Plain hash order*: checked for each pair, before its exact intersection.
+2. *All shingles, rarest first*, over the sets that are left. What still has no
+   partner goes; pairs of the others form only within the posting list of a
+   shared prefix shingle.
+3. *Plain hash order*: checked for each pair, before its exact intersection.
 
 Equal sets are merged first and stand as one. Inside a long posting list every
 set is compared with the list's most typical member; sets already connected
@@ -37,8 +37,6 @@ from changelake.llm.text_kernel import chunks, distinct, mix, shingles, words
 
 #: Part of the hash space whose shingles the first order puts in front, in 1/64.
 SAMPLE_64THS = 16
-#: The same for the order in which pairs are formed.
-BAND_64THS = 24
 #: Up to so many document ids (8 bytes each) are sent to every executor as a filter; more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 
@@ -148,16 +146,10 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 def _links(full: DataFrame, slack: F.Column, percent: int) -> DataFrame:
     """Enough of the links between sets to connect every component."""
-    # tokens ascend as unsigned numbers, so the band is each list's front; a set with too few there gives all
-    in_band = F.size(F.filter("tokens", lambda t: F.shiftrightunsigned(t, 58) < BAND_64THS))
-    rows = full.withColumn("band", in_band).select(
-        "id", "n", "alone", "band", F.posexplode(F.when(F.col("band") > slack, F.slice("tokens", 1, F.col("band"))).otherwise(F.col("tokens"))).alias("at", "token")
-    )
+    rows = full.select("id", "n", "alone", F.explode("tokens").alias("token"))
     often = rows.groupBy("token").agg(F.count("*").alias("c")).where("c > 1")
-    rest = F.col("at") >= F.col("band")
-    back = F.row_number().over(Window.partitionBy("id", rest).orderBy(F.desc("c"), F.desc("token")))
-    place = F.when(rest, F.col("n")).otherwise(F.col("band")) - back
-    posts = rows.join(often, "token").withColumn("place", place).where(F.col("place") <= slack)
+    back = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("c"), F.desc("token")))
+    posts = rows.join(often, "token").withColumn("place", F.col("n") - back).where(F.col("place") <= slack)
     posts = saved(posts.select("token", "id", "n", "alone", "place"), "postings")
 
     def could_link(x: str, y: str) -> F.Column:
