@@ -8,7 +8,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changelake.llm.decontaminate import benchmark_passages
 from changelake.llm.jaccard_join import similar_components
+from changelake.llm.language_id import fit_languages, identify_languages
+from changelake.llm.page_text import extract_text
+from changelake.llm.private_data import KINDS, private_spans, spans_text
+from changelake.llm.quality_rules import quality_rules, ratio_weights
+from changelake.llm.repeated_passages import repeated_passages
 from changelake.llm.source_mix import mix_sources
 from changelake.llm.token_files import read_checksums, token_folder, write_tokens
 from changelake.llm.warc_bundle import bundle_folder, read_records, write_bundles
@@ -43,3 +49,45 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages into web-archive bundles and read the records back."""
     index = write_bundles(_table(spark, data_dir, "pages"), bundle_folder(spark))
     return read_records(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents have in common with another document."""
+    return repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learned from labelled documents outside a held-out quarter."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2)
+    models = fit_languages(docs.where(~F.col("held_out")))
+    return identify_languages(docs.drop("lang"), models).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def private_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each document: counts and digest of the exact rules' spans, and all spans."""
+    found = private_spans(_table(spark, data_dir, "documents"))
+    count = lambda kind: F.size(F.filter("exact", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id",
+        *(count(k).alias(f"n_{name}") for k, name in enumerate(KINDS)),
+        F.sha2(spans_text(F.col("exact")), 256).alias("base_sha256"),
+        spans_text(F.array_sort(F.concat("exact", "added"))).alias("spans"),
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality counts and verdict of each document; documents labelled good and not toxic are the trusted target."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    good = _table(spark, data_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id")
+    return quality_rules(docs, ratio_weights(docs, docs.join(good, "doc_id", "left_semi")))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, with the passage's place."""
+    return benchmark_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_text(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
