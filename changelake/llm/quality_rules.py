@@ -37,9 +37,9 @@ def _without(text: Column, signs: str) -> Column:
     return F.translate(text, signs, "")
 
 
-def repeated_words(words: Column) -> Column:
-    """Words that lie in some window of ``WINDOW`` words that occurs twice or more in the text."""
-    window = lambda ws: F.transform(F.sequence(F.lit(1), F.size(ws) - (WINDOW - 1)), lambda k: F.xxhash64(F.slice(ws, k, WINDOW)))
+def repeated_words(hashes: Column) -> Column:
+    """Words, given by their hashes, in some window of ``WINDOW`` words that occurs twice or more in the text."""
+    window = lambda hs: F.transform(F.sequence(F.lit(1), F.size(hs) - (WINDOW - 1)), lambda k: F.xxhash64(F.slice(hs, k, WINDOW)))
 
     def places(hashes: Column) -> Column:
         marked = F.array_sort(F.transform(hashes, lambda h, k: F.struct(h.alias("h"), k.alias("k"))))
@@ -52,21 +52,27 @@ def repeated_words(words: Column) -> Column:
         return F.aggregate(reach, F.lit(0), lambda total, n: total + n)
 
     count = lambda hs: F.when(F.size(F.array_distinct(hs)) == F.size(hs), F.lit(0)).otherwise(_let(places(hs), covered))
-    return F.when(F.size(words) <= WINDOW, F.lit(0)).otherwise(_let(window(words), count)).cast("long")
+    return F.when(F.size(hashes) <= WINDOW, F.lit(0)).otherwise(_let(window(hashes), count)).cast("long")
 
 
-def _buckets(words: Column) -> Column:
-    """Hash classes of all words and word pairs, in lower case."""
-    one = lambda ws: F.transform(ws, lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)).cast("int"))
-    pairs = lambda ws: F.transform(ws, lambda w, k: F.pmod(F.xxhash64(w, F.get(ws, k + 1)), F.lit(BUCKETS)).cast("int"))
-    return _let(F.transform(words, lambda w: F.lower(w)), lambda ws: F.concat(one(ws), pairs(ws)))
+def _hashes(words: Column) -> Column:
+    return F.transform(words, lambda w: F.xxhash64(w))
+
+
+def _word_bucket(h: Column) -> Column:
+    return F.pmod(h, F.lit(BUCKETS)).cast("int")
+
+
+def _pair_bucket(hashes: Column, h: Column, k: Column) -> Column:
+    return F.pmod(F.xxhash64(h, F.get(hashes, k + 1)), F.lit(BUCKETS)).cast("int")
 
 
 def ratio_weights(corpus: DataFrame, trusted: DataFrame, text_col: str = "text") -> list[float]:
     """log p(bucket | trusted) - log p(bucket | corpus) for every bucket, from all texts of both."""
 
     def counts(df: DataFrame) -> dict[int, int]:
-        classes = df.select(F.explode(_buckets(text_words(F.col(text_col)))).alias("b"))
+        both = lambda hs: F.concat(F.transform(hs, _word_bucket), F.transform(hs, lambda h, k: _pair_bucket(hs, h, k)))
+        classes = df.select(F.explode(_let(_hashes(text_words(F.col(text_col))), both)).alias("b"))
         return {r["b"]: r["count"] for r in classes.groupBy("b").count().collect()}  # BUCKETS rows at most
 
     both = counts(trusted), counts(corpus)
@@ -89,14 +95,16 @@ def quality_rules(docs: DataFrame, weights: list[float], id_col: str = "doc_id",
     # a foldable string keeps the weights one constant array in the plan
     table = F.split(F.lit(",".join(f"{w:.6f}" for w in weights)), ",").cast("array<double>")
     lines = F.filter(F.split(text, "\n"), lambda line: _without(line, SPACES) != "")
-    total = F.aggregate(_buckets(text_words(text)), F.lit(0.0), lambda s, b: s + F.get(table, b))
-    df = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).select(
+    ratio_of = lambda hs: F.transform(hs, lambda h, k: F.get(table, _word_bucket(h)) + F.get(table, _pair_bucket(hs, h, k)))
+    total = F.aggregate(_let(F.col("hashes"), ratio_of), F.lit(0.0), lambda s, r: s + r)
+    df = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    df = df.withColumn("hashes", _hashes(text_words(text))).select(
         "doc_id",
-        F.size(text_words(text)).cast("long").alias("n_words"),
+        F.size("hashes").cast("long").alias("n_words"),
         F.length(_without(text, SPACES)).cast("long").alias("word_chars"),
         (F.length(text) - F.length(_without(text, SYMBOLS))).cast("long").alias("n_symbols"),
         _let(lines, lambda ls: F.size(ls) - F.size(F.array_distinct(ls))).cast("long").alias("n_dup_lines"),
-        _let(text_words(text), repeated_words).alias("n_repeat_words"),
+        _let(F.col("hashes"), repeated_words).alias("n_repeat_words"),
         total.alias("total"),
     )
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))

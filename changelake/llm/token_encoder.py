@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from changelake.llm.text_kernel import words
 
 #: Different words whose ids a worker keeps; beyond it, the memory is emptied and fills anew.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 500_000
 #: Stands between words that are encoded together, so that their ids can be told apart.
 _MARK = "\x01"
 

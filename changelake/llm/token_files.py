@@ -147,7 +147,7 @@ def write_tokens(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, writer, n = encoder(model.value, by_word).encode, None, 0
         shard = TaskContext.get().partitionId()
-        for part in chunks(batches, "text", 1 << 22):
+        for part in chunks(batches, "text", 1 << 21):
             writer = writer or _Writer(folder, f"shard-{shard:06d}")
             ids, ends = encode(part.column("text"))
             if end_id is not None:
