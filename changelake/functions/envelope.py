@@ -33,6 +33,8 @@ REASONS = (
     "null_ordering",
 )
 
+_END = "~end~"
+
 TRANSPORT = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 
 
@@ -95,11 +97,14 @@ def parse_changes(records: DataFrame, spec: TableSpec, before: str = "deletes",
     # The parse runs inside a generator, so filters on parsed columns are not
     # pushed below it, which would repeat the parse once per filter.
     parsed = records.withColumn("value_text", F.col("value").cast("string")).select(
-        "*", F.explode(F.array(F.try_parse_json("value_text"))).alias("_env")
+        "*", F.explode(F.array(F.try_parse_json(F.concat(F.lit("["), "value_text", F.lit(f',"{_END}"]'))))).alias("_env")
     )
+    # The parser ignores text after a complete value, so the value is read as the
+    # first of two array entries; anything between it and the marker shows.
     env = F.col("_env")
-    payload = _get(env, "$.payload")
-    top_obj = F.when(env.isNull(), F.lit(False)).when(payload.isNotNull(), F.lit(True)).otherwise(_is_object(env))
+    alone = F.coalesce((F.try_variant_get(env, "$[1]", "string") == _END) & _get(env, "$[2]").isNull(), F.lit(False))
+    payload = F.when(alone, _get(env, "$[0].payload"))
+    top_obj = F.when(~alone, F.lit(False)).when(payload.isNotNull(), F.lit(True)).otherwise(_is_object(_get(env, "$[0]")))
     s1 = parsed.select(*base, "value_text", top_obj.alias("is_json_object"), payload.alias("_p"))
 
     p = F.col("_p")

@@ -26,7 +26,7 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def topic_source(data_dir: str, topics: tuple[str, ...] = (BUS_TOPIC,), **kw) -> TopicSource:
     """The landed change topic inside ``data_dir``."""
-    return TopicSource(path=data_dir, glob="change_records.parquet", topics=topics, **kw)
+    return TopicSource(path=data_dir, glob="change_records.parquet", topics=topics, spread_small=True, **kw)
 
 
 def records(spark: SparkSession, data_dir: str, topics: tuple[str, ...] = (BUS_TOPIC,)) -> DataFrame:

@@ -16,7 +16,7 @@ from changelake.plans.envelope_jobs import images
 from changelake.session import work_dir
 from changelake.sources.lake import read_table, stored_schema
 from changelake.sources.lake import write_partitioned as write_by_partition
-from changelake.streaming.lake_sink import touched_filter
+from changelake.streaming.lake_sink import read_touched
 
 IDENTITY = ["batch_id", *SPEC.identity]
 
@@ -120,7 +120,7 @@ def write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = stored_schema(SPEC, key_type=T.LongType())
     write_partitioned_table(current_table(spark, data_dir), base, replace="all")
     batch = images(spark, data_dir).select(*stored_columns("bigint"))
-    touched = read_table(spark, base, schema, where=touched_filter(batch, SPEC.partition_by))
+    touched = read_touched(spark, base, schema, batch, SPEC.partition_by)
     merge(touched, batch, SPEC, "arrival").write.mode("errorifexists").parquet(stage)
     write_partitioned_table(spark.read.schema(schema).parquet(stage), base, replace="touched")
     return read_table(spark, base, schema)

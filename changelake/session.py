@@ -2,13 +2,12 @@
 
 Work folders live under the shared folder the cluster names in
 ``spark.checkpoint.dir``, so every executor and a restarted driver see them.
-Only when that setting is missing and Spark runs in local mode (tests, a
-laptop) does the library pick a local folder and record it in the setting.
+Only when that setting is missing and Spark runs in local mode (a laptop)
+does the library use a folder in the session's warehouse instead.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,9 +20,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     master = spark.conf.get("spark.master", "")
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="changelake-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/changelake-work"
 
 
 def work_dir(spark: SparkSession, name: str) -> str:

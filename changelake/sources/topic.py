@@ -42,7 +42,11 @@ class TopicSource:
     filter. ``format="kafka"`` reads brokers instead; ``options`` pass through
     (e.g. ``kafka.bootstrap.servers``). ``topics`` restricts the records read.
     ``start`` is ``"earliest"``, ``"latest"``, a ``datetime`` (first offset at
-    or after that instant, per partition) or ``{partition: offset}``.
+    or after that instant, per partition) or ``{partition: offset}``. A partition
+    that had no records when the query began is read from its first record,
+    except with explicit offsets, where only the listed partitions are read.
+    ``spread_small`` deals records that arrive in fewer splits than cores to all
+    cores before they are parsed; it helps topics landed in a few large files.
     """
 
     path: str | None = None
@@ -53,6 +57,7 @@ class TopicSource:
     start: object = "earliest"
     max_files_per_trigger: int | None = None
     max_offsets_per_trigger: int | None = None
+    spread_small: bool = False
 
 
 def _file_options(source: TopicSource) -> dict:
@@ -76,7 +81,7 @@ def read_topic(spark: SparkSession, source: TopicSource) -> DataFrame:
         df = spark.read.schema(RECORD_SCHEMA).format(source.format).options(**_file_options(source)).load(source.path)
     if source.topics:
         df = df.where(F.col("topic").isin(*source.topics))
-    return spread(df)
+    return spread(df) if source.spread_small else df
 
 
 def spread(records: DataFrame) -> DataFrame:
@@ -140,8 +145,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.format("text").load(path)
         return True
-    except AnalysisException:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
 
 
 def resolve_start(spark: SparkSession, source: TopicSource, checkpoint: str | None) -> dict[tuple[str, int], int] | None:
@@ -154,13 +161,14 @@ def resolve_start(spark: SparkSession, source: TopicSource, checkpoint: str | No
         return None
     saved = f"{checkpoint}/start_offsets" if checkpoint else None
     if saved and path_exists(spark, saved):
-        rows = spark.read.json(saved).collect()
+        rows = spark.read.schema("topic string, partition int, offset bigint").json(saved).collect()
         return {(r["topic"], int(r["partition"])): int(r["offset"]) for r in rows}
     records = read_topic(spark, source)
     if source.start == "latest":
         bounds = records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("offset"))
     elif isinstance(source.start, (datetime, str)):
-        bounds = offsets_at(records, source.start)
+        first = F.min(F.when(F.col("timestamp") >= utc_instant(source.start), F.col("offset")))
+        bounds = records.groupBy("topic", "partition").agg(F.coalesce(first, F.max("offset") + 1).alias("offset"))
     elif isinstance(source.start, dict):
         bounds = None
         resolved = {}
@@ -177,29 +185,42 @@ def resolve_start(spark: SparkSession, source: TopicSource, checkpoint: str | No
         resolved = {(r["topic"], int(r["partition"])): int(r["offset"]) for r in bounds.collect()}
     if saved:
         payload = [json.dumps({"topic": t, "partition": p, "offset": o}) for (t, p), o in resolved.items()]
-        spark.createDataFrame([(x,) for x in payload] or [], "value string").coalesce(1).write.mode("overwrite").text(saved)
+        spark.createDataFrame([(x,) for x in payload], "value string").coalesce(1).write.mode("overwrite").text(saved)
     return resolved
 
 
-def start_filter(resolved: dict[tuple[str, int], int] | None) -> Column:
-    """Predicate keeping records at or after their partition's start; partitions without one are dropped."""
+def start_filter(resolved: dict[tuple[str, int], int] | None, others: bool = False) -> Column:
+    """Predicate keeping records at or after their partition's start; `others`: also all of partitions without one."""
     if resolved is None:
         return F.lit(True)
     if not resolved:
-        return F.lit(False)
+        return F.lit(others)
     pairs = []
     for (t, p), o in resolved.items():
         pairs += [F.lit(f"{t}\u0000{p}"), F.lit(o)]
     start = F.element_at(F.create_map(*pairs), F.concat_ws("\u0000", "topic", F.col("partition").cast("string")))
-    return F.coalesce(F.col("offset") >= start, F.lit(False))
+    return F.coalesce(F.col("offset") >= start, F.lit(others))
+
+
+def kafka_start(source: TopicSource) -> dict[str, str]:
+    """Kafka reader options for the source's start; explicit offsets must name every partition."""
+    if source.start in ("earliest", "latest"):
+        return {"startingOffsets": source.start}
+    if isinstance(source.start, dict):
+        offsets: dict[str, dict[str, int]] = {}
+        for k, v in source.start.items():
+            for topic, partition in [k] if isinstance(k, tuple) else [(t, k) for t in source.topics]:
+                offsets.setdefault(topic, {})[str(partition)] = int(v)
+        return {"startingOffsets": json.dumps(offsets)}
+    instant = datetime.fromisoformat(source.start) if isinstance(source.start, str) else source.start
+    instant = instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
+    return {"startingTimestamp": str(round(instant.timestamp() * 1000)), "startingOffsetsByTimestampStrategy": "latest"}
 
 
 def read_change_stream(spark: SparkSession, source: TopicSource, checkpoint: str | None = None) -> DataFrame:
     """The source's topics as a streaming DataFrame of raw records, from the resolved start."""
     if source.format == "kafka":
-        opts = _kafka_options(source)
-        if isinstance(source.start, str):
-            opts.setdefault("startingOffsets", source.start)
+        opts = kafka_start(source) | _kafka_options(source)
         if source.max_offsets_per_trigger:
             opts["maxOffsetsPerTrigger"] = str(source.max_offsets_per_trigger)
         return spark.readStream.format("kafka").options(**opts).load()
@@ -211,5 +232,5 @@ def read_change_stream(spark: SparkSession, source: TopicSource, checkpoint: str
         df = df.where(F.col("topic").isin(*source.topics))
     resolved = resolve_start(spark, source, checkpoint)
     if resolved is not None:
-        df = df.where(start_filter(resolved))
+        df = df.where(start_filter(resolved, others=not isinstance(source.start, dict)))
     return df

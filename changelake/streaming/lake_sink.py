@@ -38,31 +38,27 @@ from changelake.sources.lake import DELETED, read_table, stored_schema, write_pa
 from changelake.sources.topic import dedupe_copies, path_exists, spread
 from changelake.spec import TableSpec
 
-# Above this many distinct partition values a batch reads the whole table
-# instead of listing the touched partitions in a filter.
-MAX_PRUNED_PARTITIONS = 20000
 
+def read_touched(spark: SparkSession, table: str, schema: T.StructType, rows: DataFrame, partition_by: list[str] | tuple[str, ...], keep_markers: bool = False) -> DataFrame:
+    """Stored rows of exactly the partitions that ``rows`` fall into, however many they are.
 
-def touched_filter(values: DataFrame, partition_by: list[str] | tuple[str, ...]):
-    """Partition filter for the distinct partition values in ``values`` (None: read everything).
-
-    Only the distinct partition values reach the driver, at most
-    ``MAX_PRUNED_PARTITIONS`` of them; a batch touching more reads the table whole.
+    The distinct values of each partition column go into the scan's partition filter; with
+    several columns, a semi-join then leaves only the combinations that occur.
     """
-    rows = values.select(*partition_by).distinct().limit(MAX_PRUNED_PARTITIONS + 1).collect()
-    if len(rows) > MAX_PRUNED_PARTITIONS:
-        return None
-    if not rows:
-        return F.lit(False)
-    if len(partition_by) == 1:
-        return F.col(partition_by[0]).isin([r[0] for r in rows])
-    cond = F.lit(False)
-    for r in rows:
-        term = F.lit(True)
-        for c in partition_by:
-            term = term & (F.col(c) == F.lit(r[c]))
-        cond = cond | term
-    return cond
+    parts = list(partition_by)
+    touched = rows.select(*parts).distinct()
+    where = F.lit(True)
+    for c in parts:
+        values = [r[0] for r in touched.select(c).distinct().collect()]
+        one_of = F.col(c).isin([v for v in values if v is not None])
+        where = where & (one_of | F.col(c).isNull() if None in values else one_of)
+    stored = read_table(spark, table, schema, where=where, keep_markers=keep_markers)
+    if len(parts) == 1:
+        return stored
+    same = F.lit(True)
+    for c in parts:
+        same = same & stored[c].eqNullSafe(F.col(f"_touched_{c}"))
+    return stored.join(touched.select(*[F.col(c).alias(f"_touched_{c}") for c in parts]), same, "left_semi")
 
 
 @dataclass
@@ -75,6 +71,7 @@ class LakeSink:
     policy: str = "arrival"
     rejects: str | None = None
     on_published: Callable[[int], None] | None = None
+    spread_small: bool = False
 
     @property
     def schema(self) -> T.StructType:
@@ -98,7 +95,7 @@ class LakeSink:
         return int(rows[0]["batch_id"]) if rows else None
 
     def _stage(self, spark: SparkSession, batch: DataFrame, batch_id: int, slot: str) -> None:
-        parsed = parse_changes(spread(batch), self.spec)
+        parsed = parse_changes(spread(batch) if self.spread_small else batch, self.spec)
         narrow = parsed.select(
             "topic", "partition", "offset", "timestamp", "reason", "before", "after",
             F.when(F.col("reason").isNotNull(), F.col("value_text")).alias("value_text"),
@@ -127,8 +124,7 @@ class LakeSink:
 
     def _upsert_content(self, spark: SparkSession, parsed: DataFrame) -> DataFrame:
         images = usable_images(parsed, self.spec)
-        where = touched_filter(images, self.spec.partition_by)
-        current = read_table(spark, self.table, self.schema, where=where)
+        current = read_touched(spark, self.table, self.schema, images, self.spec.partition_by)
         # upsert precombines the batch itself under either policy.
         return upsert(current, images, self.spec, self.policy)
 
@@ -137,19 +133,40 @@ class LakeSink:
 
         ``images`` has the spec's wire columns, ``seq`` and ``partition``. The
         merge is staged under ``tag`` and published like a micro-batch;
-        loading the same rows again changes nothing.
+        loading the same rows again changes nothing. A load that died while it
+        published is published again from its stage, never merged again from a
+        half-replaced table.
         """
+        stage = f"{self.stage}/load-{tag}"
+        if self._load_state(spark, stage) != "staged":
+            self._stage_load(spark, images, stage)
+        write_partitioned(spark.read.schema(self.schema).parquet(f"{stage}/rows"), self.table, self.spec.partition_by)
+        if self.on_published is not None:
+            self.on_published(-1)
+        self._note_load(spark, stage, "published")
+
+    @staticmethod
+    def _load_state(spark: SparkSession, stage: str) -> str | None:
+        if not path_exists(spark, f"{stage}/state"):
+            return None
+        rows = spark.read.schema("state string").json(f"{stage}/state").collect()
+        return rows[0]["state"] if rows else None
+
+    @staticmethod
+    def _note_load(spark: SparkSession, stage: str, state: str) -> None:
+        spark.createDataFrame([(state,)], "state string").coalesce(1).write.mode("overwrite").json(f"{stage}/state")
+
+    def _stage_load(self, spark: SparkSession, images: DataFrame, stage: str) -> None:
         self._cached = []
         if self.policy == "mirror":
             content = self._mirror_events_content(spark, images.withColumn("deleted", F.lit(False)))
         else:
-            current = read_table(spark, self.table, self.schema, where=touched_filter(images, self.spec.partition_by))
+            current = read_touched(spark, self.table, self.schema, images, self.spec.partition_by)
             content = upsert(current, images, self.spec, self.policy)
-        stage = f"{self.stage}/load-{tag}/rows"
-        content.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(stage)
+        content.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{stage}/rows")
         for df in self._cached:
             df.unpersist()
-        write_partitioned(spark.read.schema(self.schema).parquet(stage), self.table, self.spec.partition_by)
+        self._note_load(spark, stage, "staged")
 
     def _mirror_content(self, spark: SparkSession, parsed: DataFrame) -> DataFrame:
         return self._mirror_events_content(spark, mirror_events(parsed, self.spec))
@@ -163,7 +180,7 @@ class LakeSink:
 
         stored = read_table(spark, self.table, self.schema, keep_markers=True)
         # Key lookup: only the key, partition and seq columns of the stored table are read.
-        stored_keys = stored.select(key, *parts, "seq").join(won.select(key), key, "left_semi")
+        stored_keys = stored.select(key, *parts, "seq", DELETED).join(won.select(key), key, "left_semi")
         stored_seq = stored_keys.groupBy(key).agg(F.max("seq").alias("_stored_seq"))
         changed = (
             won.join(stored_seq, key, "left")
@@ -178,7 +195,8 @@ class LakeSink:
         for c in parts:
             same_partition = same_partition & F.col(c).eqNullSafe(F.col(f"_new_{c}"))
         moved = (
-            stored_keys.join(
+            # A marker of an earlier move needs no new one, or its partition would be rewritten for ever.
+            stored_keys.where(~F.coalesce(F.col(DELETED), F.lit(False))).join(
                 changed.select(key, *[F.col(c).alias(f"_new_{c}") for c in parts], F.col("seq").alias("_new_seq")), key
             )
             .where(~same_partition)
@@ -198,8 +216,7 @@ class LakeSink:
             "seq",
             DELETED,
         ).unionByName(markers)
-        where = touched_filter(new_rows, parts)
-        kept = read_table(spark, self.table, self.schema, where=where, keep_markers=True).join(
+        kept = read_touched(spark, self.table, self.schema, new_rows, parts, keep_markers=True).join(
             changed.select(key), key, "left_anti"
         )
         return kept.unionByName(new_rows)
@@ -221,9 +238,11 @@ class HistorySink:
 
     table: str
     spec: TableSpec
+    spread_small: bool = False
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        images = usable_images(parse_changes(spread(batch), self.spec), self.spec, keep=("topic", "partition", "offset"))
+        batch = spread(batch) if self.spread_small else batch
+        images = usable_images(parse_changes(batch, self.spec), self.spec, keep=("topic", "partition", "offset"))
         images = dedupe_copies(images).drop("topic", "offset")
         write_partitioned(stamp_batch(images, self.spec, batch_id), self.table, ["batch_id"], replace="touched")
 

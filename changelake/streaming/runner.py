@@ -50,7 +50,7 @@ def stream_upsert(
     ``{"processingTime": "1 minute"}``; None uses Spark's default trigger.
     """
     records = read_change_stream(spark, source, checkpoint)
-    sink = LakeSink(table=table, spec=spec, stage=f"{checkpoint}/stage", policy=policy, rejects=rejects, on_published=on_published)
+    sink = LakeSink(table=table, spec=spec, stage=f"{checkpoint}/stage", policy=policy, rejects=rejects, on_published=on_published, spread_small=source.spread_small)
     return _start(records, sink, checkpoint, name, trigger)
 
 
@@ -60,19 +60,20 @@ def stream_history(
 ) -> StreamingQuery:
     """Append every usable image to a history table, stamped with its micro-batch and keys."""
     records = read_change_stream(spark, source, checkpoint)
-    return _start(records, HistorySink(table=table, spec=spec), checkpoint, name, trigger)
+    return _start(records, HistorySink(table=table, spec=spec, spread_small=source.spread_small), checkpoint, name, trigger)
 
 
 def stream_tables(
     spark: SparkSession, source: TopicSource, tables: dict[str, str], spec: TableSpec, checkpoint: str,
-    name: str | None = "lake_tables", trigger: dict | None = None, policy: str = "arrival",
+    name: str | None = "lake_tables", trigger: dict | None = None, policy: str = "arrival", rejects: str | None = None,
 ) -> StreamingQuery:
     """One stream over several topics of the same row shape, each merged into its own table.
 
-    ``tables`` maps topic name to table folder; all share one checkpoint.
+    ``tables`` maps topic name to table folder; all share one checkpoint. With ``rejects``,
+    each topic's rejected records go to a folder of its name below it.
     """
     sinks = {
-        topic: LakeSink(table=path, spec=spec, stage=f"{checkpoint}/stage/{i}", policy=policy)
+        topic: LakeSink(table=path, spec=spec, stage=f"{checkpoint}/stage/{i}", policy=policy, rejects=f"{rejects}/{topic}" if rejects else None, spread_small=source.spread_small)
         for i, (topic, path) in enumerate(sorted(tables.items()))
     }
     records = read_change_stream(spark, source, checkpoint)

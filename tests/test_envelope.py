@@ -85,3 +85,11 @@ def test_filter_does_not_repeat_parse(spark, capsys):
     plan = capsys.readouterr().out
     assert plan.count("VariantExpressionEvalUtils.parseJson") == 1
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_text_after_the_json_object_is_malformed(spark):
+    good = envelope("c", report(1, 7, 10, 1000))
+    # made-up broken messages: a second value, stray text, one brace too many, and the parser's own end marker
+    texts = [good, good + " ", good + " xyz", good + good, good + "}", good + ',"~end~"', "1", '"x"']
+    rows = parse_changes(records(spark, [(0, k, t) for k, t in enumerate(texts)]), BUS_REPORTS)
+    assert [r["reason"] for r in rows.orderBy("offset").collect()] == [None, None, *["malformed"] * 6]

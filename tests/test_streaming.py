@@ -1,11 +1,15 @@
 """The upsert stream end to end on small made-up topics: replay, recovery, mirror and pruning."""
 
+import pathlib
+
 import pytest
 from pyspark.sql import functions as F
 
+from changelake.functions.envelope import parse_changes, usable_images
 from changelake.sources.lake import read_table, stored_schema
-from changelake.sources.topic import TopicSource
+from changelake.sources.topic import TopicSource, kafka_start
 from changelake.spec import BUS_REPORTS
+from changelake.streaming.lake_sink import LakeSink, read_touched
 from changelake.streaming.runner import run_until_done, stream_upsert
 from tests.helpers import envelope, records, report
 
@@ -137,3 +141,71 @@ def test_preview_prints_every_record(spark, workdir):
     rows = spark.table("preview_rows").collect()
     assert len(rows) == 3
     assert sorted((r["record_id"], r["kph"]) for r in rows if r["record_id"] is not None) == [(1, 10), (1, 10)]
+
+
+def test_new_partitions_are_read_after_a_start_at_latest(spark, workdir):
+    topic = f"{workdir}/topic"
+    land(spark, topic, [(0, 10, envelope("c", report(1, 7, 10, 1000)))])
+    assert table_rows(run(spark, workdir, start="latest")) == []
+    land(spark, topic, [(0, 11, envelope("c", report(2, 7, 20, 1000))), (3, 0, envelope("c", report(3, 7, 30, 1000)))])
+    assert table_rows(run(spark, workdir, start="latest")) == [(2, 7, 20, 11), (3, 7, 30, 0)]
+
+
+def test_an_empty_topic_is_read_after_a_start_at_latest(spark, workdir):
+    land(spark, f"{workdir}/topic", [])
+    assert table_rows(run(spark, workdir, start="latest")) == []
+    land(spark, f"{workdir}/topic", [(0, 0, envelope("c", report(1, 7, 10, 1000)))])
+    assert table_rows(run(spark, workdir, start="latest")) == [(1, 7, 10, 0)]
+
+
+def test_a_start_by_instant_skips_older_records_of_quiet_partitions(spark, workdir):
+    land(spark, f"{workdir}/topic", [(0, 10, envelope("c", report(1, 7, 10, 1000))), (1, 90, envelope("c", report(2, 7, 20, 1000)))])
+    start = "2026-03-02T00:01:00"  # after offset 10's time, before offset 90's
+    assert table_rows(run(spark, workdir, start=start)) == [(2, 7, 20, 90)]
+    land(spark, f"{workdir}/topic", [(0, 100, envelope("c", report(3, 7, 30, 1000)))])
+    assert table_rows(run(spark, workdir, start=start)) == [(2, 7, 20, 90), (3, 7, 30, 100)]
+
+
+def test_kafka_start_options():
+    start = lambda s: kafka_start(TopicSource(format="kafka", topics=("t",), start=s))
+    assert start("latest") == {"startingOffsets": "latest"}
+    assert start({0: 11}) == {"startingOffsets": '{"t": {"0": 11}}'}
+    assert start("2026-03-02T00:00:01")["startingTimestamp"] == "1772409601000"
+
+
+def test_mirror_leaves_the_route_of_an_earlier_move_alone(spark, workdir):
+    def files():
+        return {p.name for p in pathlib.Path(workdir, "table", "routeId=7").glob("*.parquet")}
+
+    for offset, route in ((10, 7), (11, 8)):
+        land(spark, f"{workdir}/topic", [(0, offset, envelope("u", report(1, route, offset, 1000)))])
+        run(spark, workdir, policy="mirror")
+    before = files()
+    land(spark, f"{workdir}/topic", [(0, 12, envelope("u", report(1, 8, 12, 1000)))])
+    assert table_rows(run(spark, workdir, policy="mirror")) == [(1, 8, 12, 12)]
+    assert files() == before
+
+
+def test_a_load_that_dies_while_publishing_is_published_again(spark, workdir):
+    rows = parse_changes(records(spark, [(0, 1, envelope("c", report(1, 7, 10, 1000)))]), BUS_REPORTS)
+    images = usable_images(rows, BUS_REPORTS)
+
+    def die(_):
+        raise RuntimeError("stopped")
+
+    sink = LakeSink(f"{workdir}/table", BUS_REPORTS, f"{workdir}/stage", on_published=die)
+    with pytest.raises(RuntimeError):
+        sink.load(spark, images, "first")
+    sink.on_published = None
+    sink.load(spark, images.limit(0), "first")  # the stage counts, not what a retry would compute
+    assert table_rows(read_table(spark, f"{workdir}/table", stored_schema(BUS_REPORTS))) == [(1, 7, 10, 1)]
+
+
+def test_touched_partitions_are_exact_at_any_number(spark, workdir):
+    schema = "a int, b int, v int"
+    rows = spark.range(25_000).selectExpr("cast(id % 50 as int) a", "cast(id / 50 as int) b", "1 v")
+    table = f"{workdir}/pairs"
+    rows.where("a < 4 and b < 4").write.partitionBy("a", "b").parquet(table)
+    touched = rows.where("a != b")
+    got = read_touched(spark, table, spark.createDataFrame([], schema).schema, touched, ["a", "b"])
+    assert sorted((r.a, r.b) for r in got.collect()) == [(a, b) for a in range(4) for b in range(4) if a != b]
