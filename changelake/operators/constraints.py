@@ -4,8 +4,9 @@
 arrival order with a counter starting at the table's greatest key; a row with
 its own key raises the counter to it, a keyless row takes counter + 1. In
 closed form the key of keyless row i is ``N(i) + max(K_j - N(j))`` over the
-start and the keyed rows j before i, where N counts keyless rows; both are
-prefix scans, computed with bucketed running aggregates.
+start and the keyed rows j before i, where N counts keyless rows. Both running
+values come from one ordered pass per bucket of arrival numbers; a small
+summary, one row per bucket, carries them from bucket to bucket.
 
 ``check_constraints`` lists every violated rule per row: nulls in required
 columns, text over its length limit and duplicate keys (against the stored
@@ -16,10 +17,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from changelake.operators.ordered import running_aggregates
+from changelake.operators.ordered import ROWS_PER_BUCKET, with_bucket
 from changelake.spec import TableSpec
 
 
@@ -27,21 +28,19 @@ def fill_generated_columns(incoming: DataFrame, spec: TableSpec, order_by: str,
     """Fill null keys the way an auto-increment column does and stamp the default ordering time."""
     key = spec.key
     keyless = F.col(key).isNull()
-    scanned = running_aggregates(
-        incoming,
-        order_by,
-        {
-            "_n": ("sum", F.when(keyless, F.lit(1)).otherwise(F.lit(0))),
-        },
-    )
-    # _best: the greatest K_j - N(j) among keyed rows so far (N(j) is _n at a keyed row).
-    scanned = running_aggregates(
-        scanned.withColumn("_km", F.when(~keyless, F.col(key).cast("bigint") - F.col("_n"))),
-        order_by,
-        {"_best": ("max", F.col("_km"))},
-    )
-    best = F.greatest(F.lit(last_key).cast("bigint"), F.col("_best"))
-    generated = F.when(keyless, F.col("_n") + best).otherwise(F.col(key).cast("bigint"))
+    so_far = Window.partitionBy("_bucket").orderBy(order_by).rowsBetween(Window.unboundedPreceding, 0)
+    # Within the bucket: _n counts keyless rows, _best is the greatest K_j - N(j).
+    scanned = with_bucket(incoming, order_by, ROWS_PER_BUCKET).withColumn("_n", F.count_if(keyless).over(so_far))
+    scanned = scanned.withColumn("_best", F.max(F.col(key).cast("bigint") - F.col("_n")).over(so_far))
+
+    # What earlier buckets add: _before keyless rows, and _floor, their greatest K_j - N(j) over all rows.
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = scanned.groupBy("_bucket").agg(F.max("_n").alias("_count"), F.max("_best").alias("_top"))
+    carry = carry.withColumn("_before", F.coalesce(F.sum("_count").over(earlier), F.lit(0)))
+    carry = carry.withColumn("_floor", F.max(F.col("_top") - F.col("_before")).over(earlier)).drop("_count", "_top")
+    scanned = scanned.join(carry, "_bucket")
+    best = F.greatest(F.lit(last_key).cast("bigint"), F.col("_floor"), F.col("_best") - F.col("_before"))
+    generated = F.when(keyless, F.col("_n") + F.col("_before") + best).otherwise(F.col(key).cast("bigint"))
     out = scanned.withColumn(key, generated).withColumn(spec.ordering, F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz"))
     cols = [*incoming.columns] + ([] if spec.ordering in incoming.columns else [spec.ordering])
     return out.select(*cols)

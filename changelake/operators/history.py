@@ -7,11 +7,10 @@ partition columns plus the key, as in the stored table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changelake.operators.merge import current_rows
-from changelake.operators.ordered import previous_row
 from changelake.spec import TableSpec
 
 
@@ -26,14 +25,20 @@ def changes_between(history: DataFrame, spec: TableSpec, begin: int, end: int) -
 
 
 def next_version(history: DataFrame, spec: TableSpec) -> DataFrame:
-    """Add ``next_batch_id`` and ``next_commit_time``: the identity's following version, if any."""
-    v = previous_row(history, "batch_id", ["commit_time"], groups=spec.identity, prefix="next_", reverse=True)
-    return v
+    """Each version once, with ``next_batch_id`` and ``next_commit_time`` of the identity's following version, if any.
+
+    Copies of a version are dropped in the same ordered pass. An identity has at most
+    one version per commit, so its window stays small.
+    """
+    order = Window.partitionBy(*spec.identity).orderBy("batch_id")
+    copy = F.coalesce(F.lag("batch_id").over(order) == F.col("batch_id"), F.lit(False))
+    versions = history.withColumn("_copy", copy).where(~F.col("_copy")).drop("_copy")
+    return versions.withColumns({f"next_{c}": F.lead(c).over(order) for c in ("batch_id", "commit_time")})
 
 
 def version_intervals(history: DataFrame, spec: TableSpec) -> DataFrame:
     """Validity interval of every version (type-2 history)."""
-    v = next_version(history.dropDuplicates(["batch_id", *spec.identity]), spec)
+    v = next_version(history, spec)
     return v.select(
         spec.key,
         *spec.partition_by,
@@ -57,10 +62,8 @@ def retain_versions(history: DataFrame, spec: TableSpec, commits: int = 2) -> Da
         history.select("batch_id").distinct().orderBy(F.desc("batch_id")).limit(commits).agg(F.min("batch_id")).first()
     )
     oldest = oldest_row[0]
-    distinct_versions = history.dropDuplicates(["batch_id", *spec.identity])
-    v = previous_row(distinct_versions, "batch_id", [], groups=spec.identity, prefix="_next_", reverse=True)
-    keep = F.col("_next_batch_id").isNull() | (F.col("_next_batch_id") > F.lit(oldest))
-    return v.where(keep).drop("_next_batch_id").select(*history.columns)
+    following = F.col("next_batch_id")
+    return next_version(history, spec).where(following.isNull() | (following > F.lit(oldest))).select(*history.columns)
 
 
 def stamp_versions(rows: DataFrame, spec: TableSpec, batch_id: int) -> DataFrame:

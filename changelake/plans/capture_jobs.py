@@ -12,7 +12,7 @@ from changelake.functions.wire import to_logical_types, to_wire_types, wire_imag
 from changelake.operators.capture import diff_to_changes as diff, publish_records, record_key, source_block
 from changelake.operators.constraints import check_constraints as check, fill_generated_columns as fill
 from changelake.plans.common import BUS_TABLE, BUS_TOPIC, DATABASE, REPORT_COLUMNS, SPEC, table
-from changelake.session import work_dir
+from changelake.session import work_dir, written
 from changelake.sources.topic import TopicSource, read_topic
 
 TOPIC_PARTITIONS = 6
@@ -101,7 +101,9 @@ def fill_generated_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
-    return check(_filled(spark, data_dir), SPEC, "row_seq", table(spark, data_dir, "bus_status"))
+    """Filled rows with their violations; the filled rows are stored once, as the check reads them twice."""
+    filled = written(_filled(spark, data_dir), "filled_reports")
+    return check(filled, SPEC, "row_seq", table(spark, data_dir, "bus_status"))
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +114,7 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_incoming_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The insert path: accepted rows are returned; rejected rows and their codes are written apart."""
-    c = _checked(spark, data_dir)
+    c = written(_checked(spark, data_dir), "checked_reports")
     path = work_dir(spark, "incoming")
     c.where(F.size("violations") > 0).select("row_seq", SPEC.key, "violations").write.parquet(f"{path}/violations")
     return c.where(F.size("violations") == 0).select("row_seq", *REPORT_COLUMNS)

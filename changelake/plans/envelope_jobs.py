@@ -20,7 +20,7 @@ from changelake.operators.ordered import running_aggregates
 from changelake.plans.common import (
     DATABASE, REPORT_COLUMNS, SERVER, SPEC, BUS_TOPIC, TRAM_TOPIC, lake_versions, parsed, records,
 )
-from changelake.session import work_dir
+from changelake.session import work_dir, written
 from changelake.sources.lake import empty_table, stored_schema
 from changelake.sources.topic import POSITION, utc_instant
 from changelake.streaming.lake_sink import stamp_batch
@@ -103,9 +103,8 @@ def latest_position_per_vehicle(spark: SparkSession, data_dir: str) -> DataFrame
 
 def late_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per route, images older than an image already seen for the same report, and the worst lateness."""
-    img = images(spark, data_dir).select("partition", "offset", "record_id", "routeId", "event_time").dropDuplicates(
-        ["partition", "offset"]
-    )
+    narrow = images(spark, data_dir).select("partition", "offset", "record_id", "routeId", "event_time")
+    img = written(narrow.dropDuplicates(["partition", "offset"]), "late_changes")  # parsed once, read twice
     seen = running_aggregates(
         img, "offset", {"_seen": ("max", F.col("event_time"))}, groups=["partition", "record_id"], inclusive=False
     )

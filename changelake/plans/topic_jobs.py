@@ -24,7 +24,7 @@ def read_offset_range(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = records(spark, data_dir)
     start = offsets_at(raw, "2026-03-04 00:00:00")
     end = offsets_at(raw, "2026-03-06 00:00:00")
-    return offset_range(dedupe_copies(raw), start, end)
+    return dedupe_copies(offset_range(raw, start, end))
 
 
 def decode_value(spark: SparkSession, data_dir: str) -> DataFrame:

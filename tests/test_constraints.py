@@ -2,7 +2,9 @@
 
 import datetime
 
+import pytest
 
+from changelake.operators import constraints
 from changelake.operators.constraints import check_constraints, fill_generated_columns
 from changelake.spec import BUS_REPORTS
 
@@ -18,7 +20,9 @@ def incoming(spark):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-def test_generated_keys_follow_counter(spark):
+@pytest.mark.parametrize("bucket", [2, 3, 1_000_000])
+def test_generated_keys_follow_counter(spark, monkeypatch, bucket):
+    monkeypatch.setattr(constraints, "ROWS_PER_BUCKET", bucket)
     now = datetime.datetime(2026, 3, 10)
     df = incoming(spark)
     out = fill_generated_columns(df, BUS_REPORTS, "row_seq", 100, now)

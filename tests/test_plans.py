@@ -29,3 +29,9 @@ def test_no_single_task_stage_and_no_python(spark, data_root, name, capsys):
         if "Exchange SinglePartition" in line:
             assert "HashAggregate(keys=[_bucket" in lines[i + 1], lines[i + 1]
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+@pytest.mark.parametrize("name", ["version_intervals", "retain_versions"])
+def test_version_history_takes_one_shuffle(spark, data_root, name, capsys):
+    JOBS[name](spark, f"{data_root}/sf0.001").explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1
