@@ -7,7 +7,7 @@ partition columns plus the key, as in the stored table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changelake.operators.merge import current_rows
@@ -50,20 +50,31 @@ def version_intervals(history: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
+def oldest_retained(history: DataFrame, commits: int) -> Column:
+    """The ``commits``-th greatest commit id, or the smallest if there are fewer."""
+    newest = history.select("batch_id").distinct().orderBy(F.desc("batch_id")).limit(commits)
+    return F.lit(newest.agg(F.min("batch_id")).first()[0]).cast("bigint")
+
+
 def retain_versions(history: DataFrame, spec: TableSpec, commits: int = 2) -> DataFrame:
     """Drop versions no retained commit can read; live versions are always kept.
 
-    The oldest retained commit is the ``commits``-th greatest commit id. A
-    version stays when it is live (no later version) or its next version was
+    A version stays when it is live (no later version) or its next version was
     written after the oldest retained commit, so the table as of every
     retained commit is unchanged.
     """
-    oldest_row = (
-        history.select("batch_id").distinct().orderBy(F.desc("batch_id")).limit(commits).agg(F.min("batch_id")).first()
-    )
-    oldest = oldest_row[0]
-    following = F.col("next_batch_id")
-    return next_version(history, spec).where(following.isNull() | (following > F.lit(oldest))).select(*history.columns)
+    following, oldest = F.col("next_batch_id"), oldest_retained(history, commits)
+    return next_version(history, spec).where(following.isNull() | (following > oldest)).select(*history.columns)
+
+
+def compact_markers(history: DataFrame, spec: TableSpec, commits: int = 2, deleted: str = "deleted") -> DataFrame:
+    """``retain_versions`` for a mirrored table: also drops the markers that no retained commit needs.
+
+    A marker says that the key left the partition. Once it is as old as the oldest
+    retained commit, the versions it hides are gone and so is its use.
+    """
+    marker = F.coalesce(F.col(deleted), F.lit(False)) & (F.col("batch_id") <= oldest_retained(history, commits))
+    return retain_versions(history, spec, commits).where(~marker)
 
 
 def stamp_versions(rows: DataFrame, spec: TableSpec, batch_id: int) -> DataFrame:

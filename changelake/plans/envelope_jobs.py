@@ -10,7 +10,6 @@ from changelake.functions.envelope import (
     envelope_columns,
     mirror_events,
     parse_changes,
-    plain_after_image,
     usable_images,
 )
 from changelake.operators.capture import net_changes as net
@@ -162,8 +161,3 @@ def stamp_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     last = lake_versions(spark, data_dir).agg(F.max("batch_id")).first()[0]
     batch_id = (last or 0) + 1
     return stamp_batch(latest_per_key(spark, data_dir), SPEC, batch_id)
-
-
-def preview_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the development stream prints: every record's after-image under a plain fixed schema."""
-    return plain_after_image(records(spark, data_dir), SPEC)

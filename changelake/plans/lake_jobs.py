@@ -13,7 +13,7 @@ from changelake.plans.common import REPORT_COLUMNS, SPEC, lake_versions, stored_
 from changelake.plans.common import parsed
 from changelake.functions.envelope import mirror_events
 from changelake.plans.envelope_jobs import images
-from changelake.session import work_dir
+from changelake.session import work_dir, written
 from changelake.sources.lake import read_table, stored_schema
 from changelake.sources.lake import write_partitioned as write_by_partition
 from changelake.streaming.lake_sink import read_touched
@@ -54,6 +54,17 @@ def retain_versions(spark: SparkSession, data_dir: str, commits: int = 2) -> Dat
     return history.retain_versions(versions(spark, data_dir), SPEC, commits)
 
 
+def compact_lake_markers(spark: SparkSession, data_dir: str, commits: int = 2) -> DataFrame:
+    """A mirrored table's history, rewritten without the markers and versions that the last two commits don't need."""
+    stored = f"{work_dir(spark, 'compact_markers')}/history"
+    versions = table(spark, data_dir, "mirror_versions")
+    write_by_partition(versions, stored, SPEC.partition_by, replace="all")
+    before = spark.read.schema(versions.schema).parquet(stored)
+    # Staged first: a table can't be overwritten while it is read.
+    write_by_partition(written(history.compact_markers(before, SPEC, commits), "compacted"), stored, SPEC.partition_by, replace="all")
+    return spark.read.schema(versions.schema).parquet(stored).select(*versions.columns)
+
+
 def convert_from_wire_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored versions with 0/1 back to booleans and epoch milliseconds back to zoneless datetimes."""
     v = versions(spark, data_dir).dropDuplicates(IDENTITY)

@@ -129,6 +129,18 @@ SELECT record_id, "routeId", batch_id, commit_time AS valid_from,
 FROM v WINDOW w AS (PARTITION BY "routeId", record_id ORDER BY batch_id)
 """
 
+MIRROR_WITHOUT_OLD_MARKERS_SQL = """
+WITH oldest AS (
+  SELECT min(batch_id) AS id FROM (SELECT DISTINCT batch_id FROM mirror_versions ORDER BY batch_id DESC LIMIT 2)
+)
+SELECT v.* FROM mirror_versions v, oldest o
+WHERE NOT (v.deleted AND v.batch_id <= o.id)
+  AND NOT EXISTS (
+    SELECT 1 FROM mirror_versions n
+    WHERE n."routeId" = v."routeId" AND n.record_id = v.record_id AND n.batch_id > v.batch_id AND n.batch_id <= o.id
+  )
+"""
+
 RETAINED_VERSIONS_SQL = """
 WITH v AS (SELECT DISTINCT ON (batch_id, "routeId", record_id) * FROM lake_versions),
 oldest AS (SELECT min(batch_id) AS b FROM (SELECT DISTINCT batch_id FROM v ORDER BY batch_id DESC LIMIT 2)),
@@ -546,6 +558,7 @@ ORACLES: dict[str, str] = {
     "changes_between_commits": LAKE_CHANGES_AFTER_1236_TO_1247_SQL,
     "version_intervals": VERSION_VALIDITY_SQL,
     "retain_versions": RETAINED_VERSIONS_SQL,
+    "compact_lake_markers": MIRROR_WITHOUT_OLD_MARKERS_SQL,
     "offset_ranges": TOPIC_PARTITION_RANGES_SQL,
     "upsert": ARRIVAL_UPSERT_SQL,
     "stream_upsert_onto_table": ARRIVAL_UPSERT_SQL,

@@ -11,6 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from changelake.functions.wire import wire_image
 from changelake.operators.merge import current_rows
@@ -19,6 +20,7 @@ from changelake.session import work_dir
 from changelake.sources.lake import read_table, stored_schema, write_partitioned
 from changelake.sources.topic import TopicSource
 from changelake.streaming.lake_sink import LakeSink
+from changelake.streaming.runner import preview_stream as start_preview
 from changelake.streaming.runner import run_until_done, stream_history, stream_tables, stream_upsert as start_upsert
 
 ONCE = {"availableNow": True}
@@ -106,14 +108,23 @@ def start_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_upsert(spark, topic_source(data_dir, start="latest"), work_dir(spark, "start_latest"))
 
 
+def preview_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the development stream over the bus topic: it prints each micro-batch; all its rows are returned."""
+    shown = f"{work_dir(spark, 'preview')}/shown"
+    run_until_done(start_preview(spark, topic_source(data_dir), SPEC, trigger=ONCE, keep=shown))
+    return read_table(spark, shown, SPEC.wire_schema())
+
+
+def run_history(spark: SparkSession, source: TopicSource, work: str) -> DataFrame:
+    """Run the history stream over what is available and return the stored history."""
+    run_until_done(stream_history(spark, source, f"{work}/history", SPEC, f"{work}/checkpoint", name=None, trigger=ONCE))
+    stamps = T.StructType.fromDDL("seq bigint, partition int, record_key string, partition_path string, batch_id bigint")
+    return read_table(spark, f"{work}/history", T.StructType([*SPEC.wire_schema(), *stamps]))
+
+
 def stream_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable image appended to a history table, stamped with its micro-batch and keys."""
-    work = work_dir(spark, "history")
-    q = stream_history(spark, topic_source(data_dir), f"{work}/history", SPEC, f"{work}/checkpoint", name=None, trigger=ONCE)
-    run_until_done(q)
-    return spark.read.parquet(f"{work}/history").select(
-        *REPORT_COLUMNS, "seq", "partition", "record_key", "partition_path", F.col("batch_id").cast("bigint")
-    )
+    return run_history(spark, topic_source(data_dir), work_dir(spark, "history"))
 
 
 def multi_table_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,6 +163,15 @@ def table_partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy()))
 
 
+def lake_file_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, data files and bytes per route of the table that the flagship stream leaves."""
+    stored = stream_upsert(spark, data_dir).select("routeId", "_metadata.file_path", "_metadata.file_size")
+    files = stored.groupBy("routeId", "file_path", "file_size").agg(F.count(F.lit(1)).alias("rows"))
+    return files.groupBy("routeId").agg(
+        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("files"), F.sum("file_size").alias("bytes")
+    )
+
+
 def read_routes(spark: SparkSession, data_dir: str, low: int = 100, high: int = 199) -> DataFrame:
     """Stored rows of routes 100 to 199, reading only those route partitions."""
     work = work_dir(spark, "read_routes")

@@ -229,11 +229,12 @@ def stamp_batch(images: DataFrame, spec: TableSpec, batch_id: int) -> DataFrame:
 
 @dataclass
 class HistorySink:
-    """foreachBatch function appending every usable image of a batch to a history table.
+    """foreachBatch function appending every usable image to a history table once.
 
     Each batch's rows go to their own ``batch_id`` partition, written with
     partition replacement, so replaying a batch rewrites it instead of adding
-    a second copy.
+    a second copy. Copies of records that an earlier batch delivered are left
+    out; to find them only the stored positions within the batch's offset range are read.
     """
 
     table: str
@@ -243,8 +244,20 @@ class HistorySink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = spread(batch) if self.spread_small else batch
         images = usable_images(parse_changes(batch, self.spec), self.spec, keep=("topic", "partition", "offset"))
-        images = dedupe_copies(images).drop("topic", "offset")
-        write_partitioned(stamp_batch(images, self.spec, batch_id), self.table, ["batch_id"], replace="touched")
+        images = dedupe_copies(images).drop("offset").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            low, high = images.agg(F.min("seq"), F.max("seq")).first()
+            if low is not None:
+                seen = self._positions(batch.sparkSession, batch_id).where(F.col("seq").between(low, high))
+                new = images.join(seen, ["topic", "partition", "seq"], "left_anti").select(*images.columns)
+                write_partitioned(stamp_batch(new, self.spec, batch_id), self.table, ["batch_id"], replace="touched")
+        finally:
+            images.unpersist()
+
+    def _positions(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """Topic positions that earlier batches stored."""
+        schema = T.StructType.fromDDL("topic string, partition int, seq bigint, batch_id bigint")
+        return read_table(spark, self.table, schema, where=F.col("batch_id") < batch_id).drop("batch_id")
 
 
 @dataclass

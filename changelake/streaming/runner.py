@@ -80,15 +80,26 @@ def stream_tables(
     return _start(records, MultiTableSink(sinks), checkpoint, name, trigger)
 
 
-def preview_stream(spark: SparkSession, source: TopicSource, spec: TableSpec, sink: str = "console", **options) -> StreamingQuery:
+def preview_stream(
+    spark: SparkSession, source: TopicSource, spec: TableSpec, sink: str = "console", trigger: dict | None = None,
+    keep: str | None = None, **options,
+) -> StreamingQuery:
     """Development run: print every record's after-image per micro-batch in append mode.
 
     No deduplication, no merge and no durable checkpoint: the output is the
-    change history, not the table state.
+    change history, not the table state. With ``keep``, the first rows of each
+    micro-batch are printed and all of them are appended to that folder.
     """
-    records = read_change_stream(spark, source)
-    rows = plain_after_image(records, spec)
-    return rows.writeStream.format(sink).outputMode("append").options(**options).start()
+    rows = plain_after_image(read_change_stream(spark, source), spec)
+    if keep is None:
+        return _trigger(rows.writeStream.format(sink).outputMode("append").options(**options), trigger).start()
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch: {batch_id}")
+        batch.show()
+        batch.write.mode("append").parquet(keep)
+
+    return _trigger(rows.writeStream.outputMode("append").foreachBatch(show), trigger).start()
 
 
 def run_until_done(query: StreamingQuery) -> None:

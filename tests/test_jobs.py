@@ -7,6 +7,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from changelake.functions.envelope import plain_after_image
 from changelake.functions.wire import to_wire_types
 from changelake.operators.capture import diff_to_changes
 from changelake.operators.merge import mirror_merge
@@ -24,6 +25,7 @@ JOBS = {
     "changes_between_commits": lake_jobs.changes_between_commits,
     "version_intervals": lake_jobs.version_intervals,
     "retain_versions": lake_jobs.retain_versions,
+    "compact_lake_markers": lake_jobs.compact_lake_markers,
     "offset_ranges": topic_jobs.offset_ranges,
     "upsert": lake_jobs.upsert,
     "stream_upsert_onto_table": stream_jobs.stream_upsert_onto_table,
@@ -221,3 +223,15 @@ def test_history_append_holds_every_usable_image_once(spark, data_root, scale):
     assert canon(map(tuple, got)) == canon(want)
     assert hist.select("batch_id").distinct().count() == 1
     assert hist.where("record_key <> CAST(record_id AS STRING) OR partition_path <> CAST(routeId AS STRING)").count() == 0
+
+
+def test_preview_job_returns_every_record_copies_included(spark, data_root):
+    d = f"{data_root}/odd"
+    want = plain_after_image(topic_jobs.records(spark, d), BUS_REPORTS).collect()
+    assert canon(map(tuple, stream_jobs.preview_stream(spark, d).collect())) == canon(map(tuple, want))
+
+
+def test_file_sizes_add_up_to_the_table(spark, data_root):
+    sizes = stream_jobs.lake_file_sizes(spark, f"{data_root}/odd").collect()
+    assert all(r["files"] >= 1 and r["bytes"] > 0 for r in sizes)
+    assert sum(r["rows"] for r in sizes) == stream_jobs.stream_upsert(spark, f"{data_root}/odd").count()

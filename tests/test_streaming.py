@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changelake.functions.envelope import parse_changes, usable_images
+from changelake.plans.stream_jobs import run_history
 from changelake.sources.lake import read_table, stored_schema
 from changelake.sources.topic import TopicSource, kafka_start
 from changelake.spec import BUS_REPORTS
@@ -143,6 +144,20 @@ def test_preview_prints_every_record(spark, workdir):
     assert sorted((r["record_id"], r["kph"]) for r in rows if r["record_id"] is not None) == [(1, 10), (1, 10)]
 
 
+def test_history_keeps_a_record_once_when_a_later_batch_delivers_it_again(spark, workdir):
+    topic = f"{workdir}/topic"
+    source = TopicSource(path=topic, topics=("fleetcdc.transit.bus_status",))
+    first = (0, 10, envelope("c", report(1, 7, 10, 1000)))
+    land(spark, topic, [first])
+    before = run_history(spark, source, workdir).collect()
+    land(spark, topic, [first])
+    assert run_history(spark, source, workdir).collect() == before
+    land(spark, topic, [first, (0, 11, first[2]), (1, 10, first[2])])  # equal content elsewhere is no copy
+    after = run_history(spark, source, workdir)
+    assert sorted((r["partition"], r["seq"]) for r in after.collect()) == [(0, 10), (0, 11), (1, 10)]
+    assert after.where("partition = 0 and seq = 10").collect() == before
+
+
 def test_new_partitions_are_read_after_a_start_at_latest(spark, workdir):
     topic = f"{workdir}/topic"
     land(spark, topic, [(0, 10, envelope("c", report(1, 7, 10, 1000)))])
