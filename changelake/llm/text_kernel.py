@@ -28,8 +28,6 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 _POW = _powers(int(_BASE), _BLOCK)
 _INV = _powers(pow(int(_BASE), -1, 1 << 64), _BLOCK)
-_POW_HIGH = _powers(pow(int(_BASE), _BLOCK, 1 << 64), _BLOCK)
-_INV_HIGH = _powers(pow(int(_BASE), -_BLOCK, 1 << 64), _BLOCK)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -88,11 +86,13 @@ def words(texts: pa.Array, lower: bool = True, extra_cuts=None) -> Words:
 
 
 def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool) -> np.ndarray:
-    place = np.arange(len(data))
-    low, high = place & (_BLOCK - 1), (place >> 12) & (_BLOCK - 1)
+    rows = len(data) // _BLOCK + 1
+    high, back = (_powers(pow(int(_BASE), n, 1 << 64), rows) for n in (_BLOCK, -_BLOCK))
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_LOWER if lower else _LETTERS)[data] * _POW[low] * _POW_HIGH[high], out=total[1:])
-    value = (total[ends] - total[starts]) * _INV[starts & (_BLOCK - 1)] * _INV_HIGH[(starts >> 12) & (_BLOCK - 1)]
+    letters = (_LOWER if lower else _LETTERS)[data]
+    letters *= np.multiply.outer(high, _POW).ravel()[: len(data)]
+    np.cumsum(letters, out=total[1:])
+    value = (total[ends] - total[starts]) * _INV[starts & (_BLOCK - 1)] * back[starts // _BLOCK]
     return mix(value + (ends - starts).astype(np.uint64))
 
 
