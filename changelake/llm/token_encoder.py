@@ -6,6 +6,7 @@ import functools
 import os
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -15,6 +16,8 @@ from changelake.llm.text_kernel import words
 KEPT_WORDS = 500_000
 #: Stands between words that are encoded together, so that their ids can be told apart.
 _MARK = "\x01"
+#: Words in one string for the tokenizer; much longer strings take it more time a word.
+_TOGETHER = 512
 
 
 def _after_letters(data: np.ndarray) -> np.ndarray:
@@ -50,9 +53,10 @@ class WordEncoder:
 
     def _learn(self, hashes: list[int], new: list[str]) -> None:
         found: list[np.ndarray] = []
-        for k in range(0, len(new), 4096):
-            part = new[k : k + 4096]
-            ids = np.array(self._ids(f" {_MARK} ".join(part)), np.uint32)
+        groups = [new[k : k + _TOGETHER] for k in range(0, len(new), _TOGETHER)]
+        encoded = self.tokenizer.encode_batch_fast([f" {_MARK} ".join(part) for part in groups], add_special_tokens=False)
+        for part, text in zip(groups, encoded, strict=True):
+            ids = np.array(text.ids, np.uint32)
             cuts = np.flatnonzero(ids == self.mark[0]) if len(self.mark) == 1 else []
             if len(cuts) != len(part) - 1:  # a word holds the mark itself
                 found += [np.array(self._ids(x), np.uint32) for x in part]
@@ -91,7 +95,9 @@ class WordEncoder:
         found = words(texts, extra_cuts=_after_letters)
         if not len(found.hashes):
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
-        unique, first, inverse = np.unique(found.hashes, return_index=True, return_inverse=True)
+        inverse, unique = pd.factorize(found.hashes)
+        first = np.zeros(len(unique), np.int64)
+        first[inverse[::-1]] = np.arange(len(inverse))[::-1]
         keys = unique.tolist()
         if len(self.known) > KEPT_WORDS:
             self._forget()

@@ -28,6 +28,7 @@ def test_blocks_round_trip(top):
 @pytest.mark.parametrize("by_word", [True, False])
 def test_token_files_hold_what_the_tokenizer_gives(spark, workdir, by_word):
     texts = [*odd_texts(), "<|endoftext|> spelled out", "It's we'll, (ok).", "\x01 mark"]
+    texts.append(" ".join(f"{chr(97 + k % 26)}{chr(97 + k // 26 % 26)}{chr(97 + k // 676)}q" for k in range(3000)) + " in\x01side")
     tokenizer = Tokenizer.from_str(tokenizer_json())
     shards = write_tokens(documents(spark, texts).repartition(5), f"{workdir}/files", tokenizer_json(), end_id=1, by_word=by_word)
     start = 0
