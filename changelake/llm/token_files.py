@@ -211,7 +211,9 @@ def _read(shards: DataFrame, kind: T.DataType, column: str, out: T.DataType, val
 
     # one row per shard file: the running total over them is small
     before = F.sum("n_tokens").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
-    files = shards.withColumn("before", F.coalesce(before, F.lit(0))).select("path", "before").repartition(F.col("path"))
+    files = shards.withColumn("before", F.coalesce(before, F.lit(0))).select("path", "before")
+    # the list is tiny but its files are not: a stated number keeps Spark from merging their tasks into one
+    files = files.repartitionByRange(max(1, shards.count()), "path")
     return files.mapInArrow(run, schema)
 
 

@@ -189,7 +189,9 @@ def read_records(index: DataFrame) -> DataFrame:
     from pyspark.sql.pandas.types import to_arrow_schema
 
     arrow = to_arrow_schema(schema)
-    ordered = index.repartitionByRange("path", "frame").sortWithinPartitions("path", "frame", "place")
+    # as many tasks as bundles: left to the size of the index, Spark would merge the reads of many bundles into one
+    bundles = index.select("path").distinct().count()
+    ordered = index.repartitionByRange(max(1, bundles), "path", "frame").sortWithinPartitions("path", "frame", "place")
     return ordered.mapInArrow(run, schema).withColumn("refers_to", F.col("refers_to").cast(kind))
 
 

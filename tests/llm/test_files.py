@@ -65,3 +65,12 @@ def test_bundles_unpack_with_plain_zstandard(spark, workdir):
     with open(os.path.abspath(path), "rb") as file:
         text = zstandard.ZstdDecompressor().stream_reader(file, read_across_frames=True).read()
     assert text.startswith(b"WARC/1.1\r\nWARC-Type: response") and b"<p>hello" in text
+
+
+def test_files_are_read_by_many_tasks(spark, workdir):
+    """Lists of files are small, so adaptive execution must not merge their readers by size."""
+    table = documents(spark, odd_texts())
+    shards = write_tokens(table, f"{workdir}/spread", tokenizer_json(), end_id=1, by_word=True)
+    index = write_bundles(table.selectExpr("doc_id as page_id", "'http://a.example/' as url", "text as html"), f"{workdir}/spread-pages")
+    for df in (read_checksums(shards), read_records(index)):
+        assert "REPARTITION_BY_NUM" in df._jdf.queryExecution().executedPlan().toString()
