@@ -80,7 +80,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts and verdict of each document; documents labelled good and not toxic are the trusted target."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     good = _table(spark, data_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id")
-    return quality_rules(docs, ratio_weights(docs, docs.join(good, "doc_id", "left_semi")))
+    # the ids grow with the corpus, so they are not broadcast; hashing them spares sorting the texts
+    trusted = docs.join(good.hint("shuffle_hash"), "doc_id", "left_semi")
+    return quality_rules(docs, ratio_weights(docs, trusted))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
