@@ -1,20 +1,18 @@
 """Find passages of benchmark items in documents.
 
-Every window of a document that is as long as some item gets a 64-bit SimHash of
-its weighted word shingles. Item fingerprints are indexed in four 16-bit blocks:
-if two fingerprints differ in at most ``RADIUS`` bits, some block differs in at
-most ``RADIUS // 4``, so looking up each block of a window among the items' blocks
-and their neighbours misses no fingerprint within the radius. What is found is
-verified by the exact weighted similarity of the two shingle multisets.
-
-A shingle that occurs in k items weighs 1 / k, so phrases that many items share
-count little. Only windows whose benchmark shingles weigh enough to reach the
-threshold are fingerprinted; this test is exact and drops no match.
+Every window of a document that is as long as an item is compared with it by the
+weighted similarity of the two shingle multisets. A shingle that occurs in k items
+weighs 1 / k, so phrases that many items share count little.
+
+Only windows that can match are compared. An item's rarest shingles are indexed, just
+so many that the others together weigh less than the threshold asks for: a window
+without any of them is not similar enough. Around those that a document holds, the
+weight of the common shingles bounds each window's similarity from above. Both tests
+are exact, so no match is missed.
 """
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,59 +21,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changelake.llm.text_kernel import chunks, mix, shingles, words
+from changelake.llm.text_kernel import chunks, shingles, words
 
 WIDTH = 5
-#: Fingerprints of texts at the threshold differ in about 10 of 64 bits.
-RADIUS = 15
-#: Items that one pass over the documents looks for (about 13 kB of index each); more take further passes.
+#: Items that one pass over the documents looks for (about 1 kB of index each); more take further passes.
 ITEMS_PER_PASS = 5_000
-_BITS = np.arange(64, dtype=np.uint64)
-
-
-def _signs(values: np.ndarray) -> np.ndarray:
-    return (((mix(values)[:, None] >> _BITS) & np.uint64(1)).astype(np.float32) * 2) - 1
-
-
-def _fingerprints(sums: np.ndarray) -> np.ndarray:
-    return ((sums > 0).astype(np.uint64) << _BITS).sum(axis=1, dtype=np.uint64)
 
 
 class ItemIndex:
-    """Shingles, weights and block index of up to ``ITEMS_PER_PASS`` items."""
+    """Shingles, weights and rarest shingles of up to ``ITEMS_PER_PASS`` items."""
 
-    def __init__(self, ids: list, texts: list[str], known: np.ndarray, weights: np.ndarray):
+    def __init__(self, ids: list, texts: list[str], known: np.ndarray, weights: np.ndarray, least: float):
         found = words(pa.array(texts, pa.string()))
         owner, value = shingles(found, WIDTH)
-        self.ids, self.sizes = ids, found.counts()
+        self.ids, self.sizes, self.least = ids, found.counts(), least
         self.known, self.weights = known, weights
         self.parts = np.split(value, np.searchsorted(owner, np.arange(1, len(ids))))
-        sums = np.stack([(_signs(v) * self.weight(v)[:, None]).sum(axis=0) for v in self.parts])
-        self.prints = _fingerprints(sums)
-        flips = [sum(1 << b for b in c) for r in range(RADIUS // 4 + 1) for c in itertools.combinations(range(16), r)]
-        self.blocks = []
-        for k in range(4):
-            key = ((self.prints >> np.uint64(16 * k)) & np.uint64(0xFFFF)).astype(np.int64)[:, None] ^ np.array(flips)
-            item = np.repeat(np.arange(len(ids)), len(flips))
-            order = np.argsort(key.ravel(), kind="stable")
-            self.blocks.append((np.searchsorted(key.ravel()[order], np.arange(65537)), item[order]))
+        rare = []
+        for item, part in enumerate(self.parts):
+            w = self.weight(part)
+            order = np.lexsort((part, -w))
+            left = w.sum() - np.cumsum(w[order]) + w[order]  # of this shingle and all after it
+            first = np.unique(part[order[left >= least * w.sum() - 1e-9]])
+            rare.append(np.stack([first, np.full(len(first), item, np.uint64)]))
+        value, item = np.concatenate(rare, axis=1)
+        order = np.argsort(value, kind="stable")
+        self.rare, self.holders = value[order], item[order].astype(np.int64)
 
     def weight(self, values: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.known, values), len(self.known) - 1)
         return np.where(self.known[at] == values, self.weights[at], 1.0)
 
-    def near(self, prints: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
-        """(place in `prints`, item) of all items of `size` words within the radius."""
-        pairs = []
-        for k, (first, items) in enumerate(self.blocks):
-            key = ((prints >> np.uint64(16 * k)) & np.uint64(0xFFFF)).astype(np.int64)
-            n = first[key + 1] - first[key]
-            at = np.repeat(np.arange(len(prints)), n)
-            item = items[np.repeat(first[key] - np.cumsum(n) + n, n) + np.arange(n.sum())]
-            keep = (self.sizes[item] == size) & (np.bitwise_count(self.prints[item] ^ prints[at]) <= RADIUS)
-            pairs.append(np.stack([at[keep], item[keep]], axis=1))
-        return map(tuple, np.unique(np.concatenate(pairs), axis=0).tolist())
-
     def similarity(self, values: np.ndarray, item: int) -> float:
         """Weight of the common shingles over the weight of all, repeats counted."""
         both, group = np.unique(np.concatenate([values, self.parts[item]]), return_inverse=True)
@@ -83,36 +59,41 @@ class ItemIndex:
         w = self.weight(both)
         return float((np.minimum(a, b) * w).sum() / (np.maximum(a, b) * w).sum())
 
-    def matches(self, values: np.ndarray, least: float) -> list[tuple[int, int, float]]:
+    def matches(self, values: np.ndarray) -> list[tuple[int, int, float]]:
         """(item, first word, similarity): the best window for each item that one of them reaches."""
-        at = np.minimum(np.searchsorted(self.known, values), len(self.known) - 1)
-        hit = self.known[at] == values
-        weight = np.where(hit, self.weights[at], 1.0)
-        all_weight = np.concatenate([[0], np.cumsum(weight)])
-        hit_weight = np.concatenate([[0], np.cumsum(weight * hit)])
-        best: dict[int, tuple[float, int]] = {}
-        for size in np.unique(self.sizes).tolist():
-            n = size - WIDTH + 1
+        first = np.searchsorted(self.rare, values)
+        n = np.searchsorted(self.rare, values, "right") - first
+        place = np.repeat(np.arange(len(values)), n)
+        item = self.holders[np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        order = np.argsort(item, kind="stable")
+        items, cuts = np.unique(item[order], return_index=True)
+        weight, out = self.weight(values), []
+        for item, places in zip(items.tolist(), np.split(place[order], cuts[1:]), strict=True):
+            part = self.parts[item]
+            n, best = len(part), None
             if n > len(values):
-                break
-            enough = hit_weight[n:] - hit_weight[:-n] >= least * (all_weight[n:] - all_weight[:-n]) - 1e-9
-            starts = np.flatnonzero(enough)
-            for run in np.split(starts, np.flatnonzero(np.diff(starts) > n) + 1) if len(starts) else []:
-                for k in range(0, len(run), 4096):
-                    part = run[k : k + 4096]
-                    low, high = int(part[0]), int(part[-1]) + n
-                    total = np.zeros((high - low + 1, 64))
-                    np.cumsum(_signs(values[low:high]) * weight[low:high, None], axis=0, out=total[1:])
-                    prints = _fingerprints(np.round(total[part - low + n] - total[part - low], 6))
-                    for place, item in self.near(prints, size):
-                        start = int(part[place])
-                        score = self.similarity(values[start : start + n], item)
-                        if score >= least and (item not in best or (-score, start) < best[item]):
-                            best[item] = (-score, start)
-        return [(item, start, -score) for item, (score, start) in sorted(best.items())]
-
-
-def benchmark_indexes(items: DataFrame, id_col: str = "item_id", text_col: str = "text") -> list[ItemIndex]:
+                continue
+            for near in np.split(places, np.flatnonzero(np.diff(places) >= n) + 1):
+                low, high = max(0, int(near[0]) - n + 1), min(len(values), int(near[-1]) + n)
+                w = weight[low:high]
+                total, common = (np.concatenate([[0], np.cumsum(x)]) for x in (w, w * np.isin(values[low:high], part)))
+                whole = self.weight(part).sum()
+                most = np.minimum(common[n:] - common[:-n], whole)
+                most = np.round(most / (total[n:] - total[:-n] + whole - most), 9) + 1e-9
+                for k in np.argsort(-most, kind="stable").tolist():
+                    if most[k] < self.least or best and most[k] < -best[0]:
+                        break
+                    if best and most[k] <= 2e-9 - best[0] and low + k > best[1]:
+                        continue
+                    score = self.similarity(values[low + k : low + k + n], item)
+                    if score >= self.least and (best is None or (-score, low + k) < best):
+                        best = (-score, low + k)
+            if best:
+                out.append((item, best[1], -best[0]))
+        return out
+
+
+def benchmark_indexes(items: DataFrame, least: float, id_col: str = "item_id", text_col: str = "text") -> list[ItemIndex]:
     """Indexes over all items, ``ITEMS_PER_PASS`` each.
 
     Items of fewer than ``WIDTH`` words, or without text, are too short to tell a passage
@@ -128,7 +109,7 @@ def benchmark_indexes(items: DataFrame, id_col: str = "item_id", text_col: str =
     each = np.unique(np.stack([value, owner.astype(np.uint64)], axis=1), axis=0)[:, 0]
     known, held = np.unique(each, return_counts=True)
     groups = [found[k : k + ITEMS_PER_PASS] for k in range(0, len(found), ITEMS_PER_PASS)]
-    return [ItemIndex([i for _, i, _ in g], [t for *_, t in g], known, 1 / held) for g in groups]
+    return [ItemIndex([i for _, i, _ in g], [t for *_, t in g], known, 1 / held, least) for g in groups]
 
 
 def benchmark_passages(docs: DataFrame, items: DataFrame, least: float = 0.8, id_col: str = "doc_id", text_col: str = "text", keep_rows: bool = False) -> DataFrame:
@@ -146,7 +127,7 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, least: float = 0.8, id
     names = [id_col, "item_id", "start_word", "n_words", "similarity"]
     kinds = [rows.schema["row"].dataType, item_kind, T.LongType(), T.LongType(), T.DoubleType()]
     out = None
-    for index in benchmark_indexes(items):
+    for index in benchmark_indexes(items, least):
         shared = spark.sparkContext.broadcast(index)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -154,9 +135,9 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, least: float = 0.8, id
             for part in chunks(batches, "text"):
                 owner, value = shingles(words(part.column("text")), WIDTH)
                 edges = np.searchsorted(owner, np.arange(part.num_rows + 1))
-                at = np.minimum(np.searchsorted(index.known, value), len(index.known) - 1)
-                some = np.unique(owner[index.known[at] == value])
-                found = [(k, *m) for k in some.tolist() for m in index.matches(value[edges[k] : edges[k + 1]], least)]
+                at = np.minimum(np.searchsorted(index.rare, value), len(index.rare) - 1)
+                some = np.unique(owner[index.rare[at] == value])
+                found = [(k, *m) for k in some.tolist() for m in index.matches(value[edges[k] : edges[k + 1]])]
                 if keep_rows:
                     clean = np.setdiff1d(np.arange(part.num_rows), [k for k, *_ in found])
                     yield pa.RecordBatch.from_arrays([part.column("row").take(pa.array(clean, pa.int64())), part.column("text").take(pa.array(clean, pa.int64()))], names=["row", "text"])
