@@ -1,7 +1,8 @@
 """Find passages of benchmark items in documents.
 
 Every window of a document that is as long as an item is compared with it by the
-weighted similarity of the two shingle multisets. A shingle that occurs in k items
+weighted similarity of the two shingle multisets; a document shorter than the item
+is one window. A shingle that occurs in k items
 weighs 1 / k, so phrases that many items share count little.
 
 Only windows that can match are compared. An item's rarest shingles are indexed, just
@@ -70,9 +71,7 @@ class ItemIndex:
         weight, out = self.weight(values), []
         for item, places in zip(items.tolist(), np.split(place[order], cuts[1:]), strict=True):
             part = self.parts[item]
-            n, best = len(part), None
-            if n > len(values):
-                continue
+            n, best = min(len(part), len(values)), None
             for near in np.split(places, np.flatnonzero(np.diff(places) >= n) + 1):
                 low, high = max(0, int(near[0]) - n + 1), min(len(values), int(near[-1]) + n)
                 w = weight[low:high]
@@ -133,7 +132,8 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, least: float = 0.8, id
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             index = shared.value
             for part in chunks(batches, "text"):
-                owner, value = shingles(words(part.column("text")), WIDTH)
+                read = words(part.column("text"))
+                counts, (owner, value) = read.counts(), shingles(read, WIDTH)
                 edges = np.searchsorted(owner, np.arange(part.num_rows + 1))
                 at = np.minimum(np.searchsorted(index.rare, value), len(index.rare) - 1)
                 some = np.unique(owner[index.rare[at] == value])
@@ -143,7 +143,8 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, least: float = 0.8, id
                     yield pa.RecordBatch.from_arrays([part.column("row").take(pa.array(clean, pa.int64())), part.column("text").take(pa.array(clean, pa.int64()))], names=["row", "text"])
                 elif found:
                     rows, item, start, score = zip(*found, strict=True)
-                    columns = [[index.ids[i] for i in item], start, [int(index.sizes[i]) for i in item], score]
+                    sizes = np.minimum(index.sizes[list(item)], counts[list(rows)])
+                    columns = [[index.ids[i] for i in item], start, sizes, score]
                     yield pa.RecordBatch.from_arrays([part.column("row").take(pa.array(rows)), *map(pa.array, columns)], names=names)
 
         if keep_rows:
