@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.llm.decontaminate import benchmark_passages
+from changelake.llm.fill_in_middle import fill_in_middle, restored_text
 from changelake.llm.jaccard_join import similar_components
 from changelake.llm.language_id import fit_languages, identify_languages
+from changelake.llm.line_dedup import drop_common_lines
 from changelake.llm.page_text import extract_text
+from changelake.llm.prefix_trie import ending_digests, prefix_trie
 from changelake.llm.private_data import KINDS, private_spans, spans_text
 from changelake.llm.quality_rules import quality_rules, ratio_weights
 from changelake.llm.repeated_passages import repeated_passages
@@ -93,3 +96,23 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     return extract_text(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every opening that conversations share or have alone, with its place in the trie and what sharing it saves."""
+    nodes, ends = prefix_trie(turns, conversations)
+    found = nodes.join(ending_digests(ends), "node", "left")
+    return found.withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256))).drop("node")
+
+
+def middle_filling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Half of the documents rewritten for fill-in-the-middle training, with digests of the output and of the text rebuilt from it."""
+    found = fill_in_middle(_table(spark, data_dir, "documents"))
+    digests = F.sha2("output", 256).alias("output_sha256"), F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256")
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def documents_without_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's lines, how many of them other documents share and a digest of those that stay."""
+    kept = drop_common_lines(_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
