@@ -78,12 +78,15 @@ def _field(x: Column, t: Column, wire: str) -> tuple[Column, Column]:
     return F.when(present & ok, val), F.coalesce(present & ~ok, F.lit(False))
 
 
-def parse_changes(records: DataFrame, spec: TableSpec, before: str = "deletes", field_names: bool = False) -> DataFrame:
+def parse_changes(
+    records: DataFrame, spec: TableSpec, before: str = "deletes", field_names: bool = False, payload_fields: dict[str, tuple[str, str]] | None = None
+) -> DataFrame:
     """Parse every record's value against ``spec`` and classify it.
 
     ``before="deletes"`` types the before-image only for deletes (the merge
     needs it nowhere else); ``before="all"`` types it for every record.
     ``field_names=True`` also lists the after-image's field names.
+    ``payload_fields`` reads further values of the payload: column name to (path, type).
 
     Adds to the input columns: ``value_text``, ``is_json_object``, ``is_envelope``
     (object with an object payload), ``op``, ``op_is_string``, ``source_db``,
@@ -133,6 +136,7 @@ def parse_changes(records: DataFrame, spec: TableSpec, before: str = "deletes",
             "source_ts_ms"
         ),
         F.coalesce(is_env & _get(p, "$.ddl").isNotNull(), F.lit(False)).alias("has_ddl"),
+        *[F.when(is_env, F.try_variant_get(p, path, kind)).alias(name) for name, (path, kind) in (payload_fields or {}).items()],
         F.when(is_env & _is_object(after_v), after_v).alias("_after"),
         F.when(is_env & _is_object(before_v), before_v).alias("_before"),
     )
@@ -157,7 +161,7 @@ def parse_changes(records: DataFrame, spec: TableSpec, before: str = "deletes",
             x = _get(F.col(f"_{img}"), _path(f.name))
             val, bad = _field(x, F.schema_of_variant(x), f.wire)
             values.append(val.cast(f.wire_type).alias(f.name))
-            broken.append(F.when(bad, F.lit(f.name)))
+            broken.append(F.lit(None).cast("string") if f.lenient else F.when(bad, F.lit(f.name)))
         out[img] = F.when(F.col(f"_{img}").isNotNull(), F.struct(*values))
         # array_except drops the nulls (in order) and, unlike array_compact, is code-generated.
         out[f"{img}_broken"] = F.array_except(F.array(*broken), F.array(F.lit(None).cast("string")))

@@ -25,7 +25,10 @@ from changelake.spec import TableSpec
 
 
 def fill_generated_columns(incoming: DataFrame, spec: TableSpec, order_by: str, last_key: int, now: datetime) -> DataFrame:
-    """Fill null keys the way an auto-increment column does and stamp the default ordering time."""
+    """Fill null keys the way an auto-increment column does and, where rows come without an ordering time, stamp `now`.
+
+    An ordering time that the rows bring stays as it is, nulls included: a default fills an omitted column only.
+    """
     key = spec.key
     keyless = F.col(key).isNull()
     so_far = Window.partitionBy("_bucket").orderBy(order_by).rowsBetween(Window.unboundedPreceding, 0)
@@ -41,9 +44,10 @@ def fill_generated_columns(incoming: DataFrame, spec: TableSpec, order_by: str,
     scanned = scanned.join(carry, "_bucket")
     best = F.greatest(F.lit(last_key).cast("bigint"), F.col("_floor"), F.col("_best") - F.col("_before"))
     generated = F.when(keyless, F.col("_n") + F.col("_before") + best).otherwise(F.col(key).cast("bigint"))
-    out = scanned.withColumn(key, generated).withColumn(spec.ordering, F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz"))
-    cols = [*incoming.columns] + ([] if spec.ordering in incoming.columns else [spec.ordering])
-    return out.select(*cols)
+    out = scanned.withColumn(key, generated).select(*incoming.columns)
+    if spec.ordering in incoming.columns:
+        return out
+    return out.withColumn(spec.ordering, F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz"))
 
 
 def check_constraints(rows: DataFrame, spec: TableSpec, order_by: str, existing: DataFrame) -> DataFrame:
@@ -52,13 +56,14 @@ def check_constraints(rows: DataFrame, spec: TableSpec, order_by: str, existing:
     Codes: ``null_<col>`` per required non-key column, ``<col>_too_long`` for text
     over its limit (counted in Unicode code points), and ``duplicate_key``
     when the key is already stored or an earlier row (by ``order_by``) has it.
-    Duplicates are found with a grouped minimum per key and joins, so a key
-    repeated very often is reduced map-side rather than sorted in one task.
+    Each key's first row is found with a grouped minimum and marked by a join on key and
+    order, so the rows of a key that is repeated very often spread over all tasks.
     """
     key = spec.key
-    first_seen = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(order_by).alias("_first"))
+    first = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(order_by).alias(order_by))
     stored = existing.select(F.col(key).cast("bigint").alias(key)).distinct().withColumn("_stored", F.lit(True))
-    j = rows.join(first_seen, key, "left").join(stored, key, "left")
+    first = first.join(stored, key, "left").select(key, order_by, F.col("_stored").isNotNull().alias("_taken"))
+    j = rows.join(first, [key, order_by], "left")
     codes = []
     for f in spec.fields:
         if f.required and f.name != key:
@@ -66,6 +71,6 @@ def check_constraints(rows: DataFrame, spec: TableSpec, order_by: str, existing:
     for f in spec.fields:
         if f.max_length is not None:
             codes.append(F.when(F.char_length(f.name) > f.max_length, F.lit(f"{f.name}_too_long")))
-    dup = F.col(key).isNotNull() & (F.col("_stored").isNotNull() | (F.col(order_by) > F.col("_first")))
+    dup = F.col(key).isNotNull() & F.coalesce("_taken", F.lit(True))
     codes.append(F.when(dup, F.lit("duplicate_key")))
-    return j.withColumn("violations", F.array_compact(F.array(*codes))).drop("_first", "_stored").select(*rows.columns, "violations")
+    return j.withColumn("violations", F.array_compact(F.array(*codes))).select(*rows.columns, "violations")

@@ -15,6 +15,7 @@ DATABASE = "transit"
 BUS_TABLE = "bus_status"
 BUS_TOPIC = "fleetcdc.transit.bus_status"
 TRAM_TOPIC = "fleetcdc.transit.tram_status"
+TRANSACTION_TOPIC = "fleetcdc.transaction"
 
 SPEC = BUS_REPORTS
 REPORT_COLUMNS = SPEC.names
@@ -24,9 +25,9 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def topic_source(data_dir: str, topics: tuple[str, ...] = (BUS_TOPIC,), **kw) -> TopicSource:
+def topic_source(data_dir: str, topics: tuple[str, ...] = (BUS_TOPIC,), name: str = "change_records", **kw) -> TopicSource:
     """The landed change topic inside ``data_dir``."""
-    return TopicSource(path=data_dir, glob="change_records.parquet", topics=topics, spread_small=True, **kw)
+    return TopicSource(path=data_dir, glob=f"{name}.parquet", topics=topics, spread_small=True, **kw)
 
 
 def records(spark: SparkSession, data_dir: str, topics: tuple[str, ...] = (BUS_TOPIC,)) -> DataFrame:

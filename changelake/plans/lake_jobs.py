@@ -14,9 +14,8 @@ from changelake.plans.common import parsed
 from changelake.functions.envelope import mirror_events
 from changelake.plans.envelope_jobs import images
 from changelake.session import work_dir, written
-from changelake.sources.lake import read_table, stored_schema
-from changelake.sources.lake import write_partitioned as write_by_partition
-from changelake.streaming.lake_sink import read_touched
+from changelake.operators.summary import HourlySummary
+from changelake.sources.lake import read_table, read_touched_table, stored_schema, write_table
 
 IDENTITY = ["batch_id", *SPEC.identity]
 
@@ -58,10 +57,10 @@ def compact_lake_markers(spark: SparkSession, data_dir: str, commits: int = 2) -
     """A mirrored table's history, rewritten without the markers and versions that the last two commits don't need."""
     stored = f"{work_dir(spark, 'compact_markers')}/history"
     versions = table(spark, data_dir, "mirror_versions")
-    write_by_partition(versions, stored, SPEC.partition_by, replace="all")
+    write_table(versions, stored, SPEC, replace="all")
     before = spark.read.schema(versions.schema).parquet(stored)
     # Staged first: a table can't be overwritten while it is read.
-    write_by_partition(written(history.compact_markers(before, SPEC, commits), "compacted"), stored, SPEC.partition_by, replace="all")
+    write_table(written(history.compact_markers(before, SPEC, commits), "compacted"), stored, SPEC, replace="all")
     return spark.read.schema(versions.schema).parquet(stored).select(*versions.columns)
 
 
@@ -129,18 +128,14 @@ def write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_dir(spark, "write_partitioned")
     base, stage = f"{work}/table", f"{work}/stage"
     schema = stored_schema(SPEC, key_type=T.LongType())
-    write_partitioned_table(current_table(spark, data_dir), base, replace="all")
+    write_table(current_table(spark, data_dir), base, SPEC, replace="all")
     batch = images(spark, data_dir).select(*stored_columns("bigint"))
-    touched = read_touched(spark, base, schema, batch, SPEC.partition_by)
+    touched = read_touched_table(spark, base, schema, batch, SPEC)
     merge(touched, batch, SPEC, "arrival").write.mode("errorifexists").parquet(stage)
-    write_partitioned_table(spark.read.schema(schema).parquet(stage), base, replace="touched")
+    write_table(spark.read.schema(schema).parquet(stage), base, SPEC)
     return read_table(spark, base, schema)
 
 
-def write_partitioned_table(df: DataFrame, path: str, replace: str) -> None:
-    write_by_partition(df, path, SPEC.partition_by, replace=replace)
-
-
 def policy_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows on which the arrival and event-time policies pick different images."""
     current = current_table(spark, data_dir)
@@ -165,7 +160,7 @@ def hourly_batch_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     img = _images_with_hour(spark, data_dir)
     won = latest_per_key(img, SPEC.identity, [F.desc("_hour"), F.desc("event_time"), F.desc("seq")])
     path = f"{work_dir(spark, 'hourly_batch_upsert')}/table"
-    write_by_partition(won.select(*stored_columns("int")), path, SPEC.partition_by, replace="all")
+    write_table(won.select(*stored_columns("int")), path, SPEC, replace="all")
     return read_table(spark, path, stored_schema(SPEC))
 
 
@@ -176,3 +171,12 @@ def _images_with_hour(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("offset").alias("seq"),
         F.floor(F.unix_seconds("timestamp") / 3600).alias("_hour"),
     )
+
+
+def refresh_route_summary(spark: SparkSession, data_dir: str, start: int = 1236) -> DataFrame:
+    """Reports and mean speed per route and hour: stored as of commit 1236, then brought up to date from later commits."""
+    summary = HourlySummary(spark, work_dir(spark, "route_summary"), SPEC, "kph")
+    history_rows = versions(spark, data_dir)
+    summary.start(history_rows, start)
+    summary.refresh(history_rows)
+    return summary.read()

@@ -40,7 +40,7 @@ def _field_sql(img: str, name: str, wire: str) -> tuple[str, str]:
     return f"CASE WHEN {present} AND {ok} THEN {val} END", f"({present} AND NOT {ok})"
 
 
-def _classified_sql(topics: str = f"topic = '{BUS}'", where: str = "TRUE") -> str:
+def classified_sql(topics: str = f"topic = '{BUS}'", where: str = "TRUE", table: str = "change_records") -> str:
     after_cols, before_cols, broken, flags, before_broken = [], [], [], [], []
     for f in BUS_REPORTS.fields:
         v, b = _field_sql("after", f.name, f.wire)
@@ -53,7 +53,7 @@ def _classified_sql(topics: str = f"topic = '{BUS}'", where: str = "TRUE") -> st
     return f"""
 rec AS (
   SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp", key, value
-  FROM change_records WHERE {topics} AND {where}
+  FROM {table} WHERE {topics} AND {where}
 ),
 js AS (
   SELECT *, CASE WHEN value IS NOT NULL THEN decode(value) END AS value_text,
@@ -96,12 +96,12 @@ classified AS (
 COLS = ", ".join(f'"{n}"' for n in BUS_REPORTS.names)
 
 REJECTED_RECORDS_SQL = f"""
-WITH {_classified_sql()}
+WITH {classified_sql()}
 SELECT topic, "partition", "offset", reason, value_text FROM classified WHERE reason IS NOT NULL
 """
 
 NEWEST_IMAGE_PER_IDENTITY_SQL = f"""
-WITH {_classified_sql()}
+WITH {classified_sql()}
 SELECT {COLS}, "offset" AS seq FROM classified WHERE reason IS NULL
 QUALIFY row_number() OVER (PARTITION BY "routeId", record_id ORDER BY event_time DESC, "offset" DESC) = 1
 """
@@ -158,7 +158,7 @@ FROM r GROUP BY ALL
 """
 
 ARRIVAL_UPSERT_SQL = f"""
-WITH {_classified_sql()},
+WITH {classified_sql()},
 batch AS (
   SELECT {COLS}, "offset" AS seq FROM classified WHERE reason IS NULL
   QUALIFY row_number() OVER (PARTITION BY "routeId", record_id ORDER BY event_time DESC, "offset" DESC) = 1
@@ -172,7 +172,7 @@ UNION ALL SELECT * FROM batch
 """
 
 EVENT_TIME_UPSERT_SQL = f"""
-WITH {_classified_sql()},
+WITH {classified_sql()},
 cur AS (
   SELECT {COLS}, seq FROM lake_versions
   QUALIFY row_number() OVER (PARTITION BY "routeId", record_id ORDER BY batch_id DESC) = 1
@@ -183,7 +183,7 @@ QUALIFY row_number() OVER (PARTITION BY "routeId", record_id ORDER BY event_time
 """
 
 MIRROR_STATE_SQL = f"""
-WITH {_classified_sql()},
+WITH {classified_sql()},
 ev AS (
   SELECT {COLS}, "offset" AS seq, "partition", FALSE AS del FROM classified WHERE reason IS NULL
   UNION ALL
@@ -194,14 +194,45 @@ SELECT {COLS}, seq FROM ev
 QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY seq DESC, "partition" DESC) = 1 AND NOT del
 """
 
+WHOLE_TRANSACTIONS_SQL = f"""
+WITH {classified_sql("TRUE", table="transaction_records")},
+ev AS (
+  SELECT topic, {COLS}, "offset" AS seq, "partition", FALSE AS del, j FROM classified
+  WHERE reason IS NULL AND topic <> 'fleetcdc.transaction'
+  UNION ALL
+  SELECT topic, {", ".join(f'"b_{n}"' for n in BUS_REPORTS.names)}, "offset", "partition", TRUE, j
+  FROM classified WHERE reason = 'delete' AND b_record_id IS NOT NULL AND topic <> 'fleetcdc.transaction'
+),
+tx AS (
+  SELECT *, coalesce(json_type(j, '$.payload.transaction'), 'NULL') <> 'NULL' AS in_tx,
+         json_extract_string(j, '$.payload.transaction.id') AS tx_id,
+         json_extract_string(j, '$.payload.transaction.total_order') AS tx_order
+  FROM ev
+),
+ended AS (
+  SELECT DISTINCT json_extract_string(j, '$.payload.id') AS ended_id, CAST(json_extract_string(j, '$.payload.event_count') AS BIGINT) AS n
+  FROM classified WHERE topic = 'fleetcdc.transaction' AND json_extract_string(j, '$.payload.status') = 'END'
+),
+whole AS (SELECT ended_id FROM ended JOIN tx ON tx_id = ended_id GROUP BY ended_id, n HAVING count(DISTINCT tx_order) = n)
+SELECT string_split(topic, '.')[3] AS table_name, {COLS}, seq FROM tx
+WHERE NOT in_tx OR tx_id IN (SELECT ended_id FROM whole)
+QUALIFY row_number() OVER (PARTITION BY topic, record_id ORDER BY seq DESC, "partition" DESC) = 1 AND NOT del
+"""
+
+REPORTS_AND_SPEED_PER_ROUTE_AND_HOUR_SQL = f"""
+WITH now AS ({CURRENT_LAKE_TABLE_SQL})
+SELECT "routeId", event_time - event_time % 3600000 AS hour_start, count(*) AS reports, avg(kph) AS mean_kph
+FROM now GROUP BY ALL
+"""
+
 REJECT_COUNTS_SQL = f"""
-WITH {_classified_sql()}
+WITH {classified_sql()}
 SELECT reason, count(*) AS records, min("timestamp") AS first_time, max("timestamp") AS last_time
 FROM classified WHERE reason IS NOT NULL GROUP BY reason
 """
 
 NET_CHANGE_PER_REPORT_SQL = f"""
-WITH {_classified_sql()},
+WITH {classified_sql()},
 ev AS (
   SELECT record_id, "routeId", op, "offset" FROM classified WHERE reason IS NULL AND op IN ('r', 'c', 'u')
   UNION ALL
@@ -220,7 +251,7 @@ FROM g WHERE changes > 0 AND NOT (first_op = 'c' AND last_op = 'd')
 """
 
 STATE_AT_2026_03_05_12_UTC_SQL = f"""
-WITH {_classified_sql(where="\"timestamp\" <= TIMESTAMPTZ '2026-03-05 12:00:00+00'")},
+WITH {classified_sql(where="\"timestamp\" <= TIMESTAMPTZ '2026-03-05 12:00:00+00'")},
 ev AS (
   SELECT {COLS}, "offset" AS seq, "partition", FALSE AS del FROM classified WHERE reason IS NULL
   UNION ALL
@@ -232,7 +263,7 @@ QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY seq DESC, "partition"
 """
 
 LATEST_POSITION_PER_VEHICLE_SQL = f"""
-WITH {_classified_sql()}
+WITH {classified_sql()}
 SELECT id, record_id, "routeId", lat, lon, kph, heading, event_time FROM classified
 WHERE reason IS NULL AND id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY event_time DESC, "offset" DESC, "partition" DESC) = 1
@@ -335,7 +366,7 @@ SELECT topic, hour, kind, count(*) AS records FROM k GROUP BY ALL
 """
 
 ROUTED_CHANGES_SQL = f"""
-WITH {_classified_sql(topics="TRUE")},
+WITH {classified_sql(topics="TRUE")},
 l AS (
   SELECT topic, "partition", "offset", op,
          'fleetcdc.' || json_extract_string(j, '$.payload.source.db') || '.' || json_extract_string(j, '$.payload.source.table') AS label,
@@ -347,7 +378,7 @@ WHERE db IN ('transit') AND label IN ('fleetcdc.transit.bus_status', 'fleetcdc.t
 """
 
 LATE_CHANGES_PER_ROUTE_SQL = f"""
-WITH {_classified_sql()},
+WITH {classified_sql()},
 s AS (
   SELECT "routeId", event_time,
          max(event_time) OVER (PARTITION BY "partition", record_id ORDER BY "offset"
@@ -359,7 +390,7 @@ WHERE seen > event_time GROUP BY 1
 """
 
 BROKEN_FIELDS_SQL = f"""
-WITH {_classified_sql()},
+WITH {classified_sql()},
 f AS (
   SELECT "offset", unnest([{", ".join(f"CASE WHEN \"bad_{n}\" THEN '{n}' END" for n in BUS_REPORTS.names)}]) AS field
   FROM classified WHERE after_obj
@@ -368,7 +399,7 @@ SELECT field, count(*) AS records, min("offset") AS example_offset FROM f WHERE
 """
 
 UNDECLARED_FIELDS_SQL = f"""
-WITH {_classified_sql()},
+WITH {classified_sql()},
 f AS (SELECT "timestamp", unnest(json_keys(j, '$.payload.after')) AS field FROM classified WHERE after_obj)
 SELECT field, count(*) AS records, min("timestamp") AS first_seen, max("timestamp") AS last_seen FROM f
 WHERE field NOT IN ({", ".join(f"'{n}'" for n in BUS_REPORTS.names)}) GROUP BY field
@@ -428,7 +459,7 @@ FROM j WHERE missing OR extra OR len(diffs) > 0
 """
 
 MIRROR_UPSERT_SQL = f"""
-WITH {_classified_sql()},
+WITH {classified_sql()},
 cur AS (
   SELECT {COLS}, seq FROM lake_versions
   QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY batch_id DESC, seq DESC) = 1
@@ -454,7 +485,7 @@ WHERE a.seq IS DISTINCT FROM e.seq
 """
 
 HOURLY_ARRIVAL_SQL = f"""
-WITH {_classified_sql()}
+WITH {classified_sql()}
 SELECT {COLS}, "offset" AS seq FROM classified WHERE reason IS NULL
 QUALIFY row_number() OVER (PARTITION BY "routeId", record_id
                            ORDER BY floor(epoch("timestamp") / 3600) DESC, event_time DESC, "offset" DESC) = 1
@@ -468,7 +499,7 @@ FROM b
 """
 
 FROM_MARCH_5_SQL = f"""
-WITH {_classified_sql()},
+WITH {classified_sql()},
 starts AS (SELECT "partition", min("offset") AS lo FROM classified
            WHERE "timestamp" >= TIMESTAMPTZ '2026-03-05 00:00:00+00' GROUP BY 1)
 SELECT {COLS}, c."offset" AS seq FROM classified c JOIN starts s ON c."partition" = s."partition"
@@ -477,7 +508,7 @@ QUALIFY row_number() OVER (PARTITION BY "routeId", record_id ORDER BY event_time
 """
 
 SNAPSHOT_THEN_MIRROR_SQL = f"""
-WITH {_classified_sql()},
+WITH {classified_sql()},
 snap AS (SELECT unnest({_wire_struct("e")}), -1::BIGINT AS seq, -1 AS "partition", FALSE AS del FROM bus_status_earlier e),
 ev AS (
   SELECT * FROM snap
@@ -509,13 +540,13 @@ SELECT * FROM ({NEWEST_IMAGE_PER_IDENTITY_SQL}) t WHERE "routeId" BETWEEN 100 AN
 """
 
 PER_TABLE_NEWEST_SQL = f"""
-WITH {_classified_sql(topics="topic IN ('fleetcdc.transit.bus_status', 'fleetcdc.transit.tram_status')")}
+WITH {classified_sql(topics="topic IN ('fleetcdc.transit.bus_status', 'fleetcdc.transit.tram_status')")}
 SELECT split_part(topic, '.', 3) AS table_name, {COLS}, "offset" AS seq FROM classified WHERE reason IS NULL
 QUALIFY row_number() OVER (PARTITION BY topic, "routeId", record_id ORDER BY event_time DESC, "offset" DESC) = 1
 """
 
 AFTER_IMAGE_COLUMNS_SQL = f"""
-WITH {_classified_sql()}
+WITH {classified_sql()}
 SELECT topic, "partition", "offset", {COLS} FROM classified
 """
 
@@ -535,7 +566,7 @@ def _image_struct(prefix: str, flag: str) -> str:
 
 
 PARSED_ENVELOPES_SQL = f"""
-WITH {_classified_sql()}
+WITH {classified_sql()}
 SELECT topic, "partition", "offset", op,
        CASE WHEN is_env THEN json_extract_string(j, '$.payload.source.db') END AS source_db,
        CASE WHEN is_env THEN json_extract_string(j, '$.payload.source.table') END AS source_table,
@@ -565,6 +596,8 @@ ORACLES: dict[str, str] = {
     "upsert_event_time": EVENT_TIME_UPSERT_SQL,
     "stream_upsert_event_time": EVENT_TIME_UPSERT_SQL,
     "stream_mirror": MIRROR_STATE_SQL,
+    "stream_transactions": WHOLE_TRANSACTIONS_SQL,
+    "refresh_route_summary": REPORTS_AND_SPEED_PER_ROUTE_AND_HOUR_SQL,
     "reject_summary": REJECT_COUNTS_SQL,
     "net_changes": NET_CHANGE_PER_REPORT_SQL,
     "state_as_of_timestamp": STATE_AT_2026_03_05_12_UTC_SQL,

@@ -8,6 +8,7 @@ for it to finish and returns the stored table read back from Parquet.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,13 +16,18 @@ from pyspark.sql import types as T
 
 from changelake.functions.wire import wire_image
 from changelake.operators.merge import current_rows
-from changelake.plans.common import BUS_TOPIC, REPORT_COLUMNS, SPEC, TRAM_TOPIC, lake_versions, stored_columns, table, topic_source
+from changelake.plans.common import BUS_TOPIC, SPEC, TRAM_TOPIC, TRANSACTION_TOPIC, lake_versions, stored_columns, table, topic_source
 from changelake.session import work_dir
-from changelake.sources.lake import read_table, stored_schema, write_partitioned
+from changelake.sources.lake import read_table, stored_schema, write_table
 from changelake.sources.topic import TopicSource
-from changelake.streaming.lake_sink import LakeSink
+from changelake.spec import TableSpec
+from changelake.streaming.lake_sink import REJECTS, LakeSink
 from changelake.streaming.runner import preview_stream as start_preview
-from changelake.streaming.runner import run_until_done, stream_history, stream_tables, stream_upsert as start_upsert
+from changelake.streaming.replay import replay_rejects as replay
+from changelake.streaming.retention import read_versions
+from changelake.streaming.runner import run_until_done, stream_history, stream_retaining, stream_tables
+from changelake.streaming.runner import stream_transactions as start_transactions
+from changelake.streaming.runner import stream_upsert as start_upsert
 
 ONCE = {"availableNow": True}
 
@@ -33,16 +39,17 @@ def run_upsert(
     policy: str = "arrival",
     runs: int = 1,
     on_published=None,
+    spec: TableSpec = SPEC,
 ) -> DataFrame:
     """Run the upsert stream ``runs`` times over the same checkpoint and return the stored table."""
     tbl, ckpt = f"{work}/table", f"{work}/checkpoint"
     for _ in range(runs):
         q = start_upsert(
-            spark, source, tbl, SPEC, ckpt, name=None, trigger=ONCE, policy=policy, rejects=f"{work}/rejects",
+            spark, source, tbl, spec, ckpt, name=None, trigger=ONCE, policy=policy, rejects=f"{work}/rejects",
             on_published=on_published,
         )
         run_until_done(q)
-    return read_table(spark, tbl, stored_schema(SPEC, markers=policy == "mirror"))
+    return read_table(spark, tbl, stored_schema(spec, markers=policy == "mirror"))
 
 
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +59,7 @@ def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _seed_from_versions(spark: SparkSession, data_dir: str, work: str) -> None:
     current = current_rows(lake_versions(spark, data_dir), SPEC).select(*stored_columns("int"))
-    write_partitioned(current, f"{work}/table", SPEC.partition_by, replace="all")
+    write_table(current, f"{work}/table", SPEC, replace="all")
 
 
 def stream_upsert_onto_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,14 +140,43 @@ def multi_table_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     topics = {t: f"{work}/{t.rsplit('.', 1)[-1]}" for t in (BUS_TOPIC, TRAM_TOPIC)}
     q = stream_tables(spark, topic_source(data_dir, topics=tuple(topics)), topics, SPEC, f"{work}/checkpoint", name=None, trigger=ONCE)
     run_until_done(q)
-    parts = [
-        read_table(spark, path, stored_schema(SPEC)).select(F.lit(t.rsplit(".", 1)[-1]).alias("table_name"), "*")
-        for t, path in topics.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _named_tables(spark, topics, stored_schema(SPEC))
+
+
+def _named_tables(spark: SparkSession, tables: dict[str, str], schema: T.StructType) -> DataFrame:
+    """The rows of several tables of one shape, each with its ``table_name``: the last part of its topic."""
+    parts = [read_table(spark, path, schema).select(F.lit(t.rsplit(".", 1)[-1]).alias("table_name"), "*") for t, path in tables.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def run_transactions(spark: SparkSession, source: TopicSource, work: str, on_published=None) -> DataFrame:
+    """Run the transaction stream over what is available and return both mirrored tables."""
+    tables = {t: f"{work}/{t.rsplit('.', 1)[-1]}" for t in (BUS_TOPIC, TRAM_TOPIC)}
+    run_until_done(start_transactions(
+        spark, source, tables, TRANSACTION_TOPIC, SPEC, f"{work}/checkpoint", name=None, trigger=ONCE, rejects=f"{work}/rejects", on_published=on_published,
+    ))
+    return _named_tables(spark, tables, stored_schema(SPEC, markers=True))
+
+
+def stream_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both captured tables mirrored so that each source transaction takes effect whole or not at all."""
+    source = topic_source(data_dir, (BUS_TOPIC, TRAM_TOPIC, TRANSACTION_TOPIC), name="transaction_records")
+    return run_transactions(spark, source, work_dir(spark, "transactions"))
+
+
+def run_retaining(spark: SparkSession, source: TopicSource, work: str, commits: int = 2) -> DataFrame:
+    """Upsert what is available, one commit per micro-batch, and return every version still stored."""
+    run_until_done(stream_retaining(spark, source, f"{work}/table", SPEC, f"{work}/checkpoint", commits, name=None, trigger=ONCE))
+    return read_versions(spark, f"{work}/table", SPEC)
+
+
+def replay_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mirrored table after its rejected records were repaired, where possible, and merged at their own offsets."""
+    work = work_dir(spark, "replay_rejects")
+    run_upsert(spark, topic_source(data_dir), work, policy="mirror")
+    sink = LakeSink(table=f"{work}/table", spec=SPEC, stage=f"{work}/checkpoint/stage", policy="mirror")
+    replay(spark, spark.read.schema(REJECTS).parquet(f"{work}/rejects"), sink, f"{work}/still_rejected", "replay")
+    return read_table(spark, f"{work}/table", sink.schema)
 
 
 def partition_move_audit(spark: SparkSession, data_dir: str) -> DataFrame:

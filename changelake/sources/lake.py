@@ -1,9 +1,11 @@
-"""The lake table: Parquet partitioned by the spec's partition columns.
+"""The lake table: Parquet partitioned by the spec's partition columns and, below them, by key range.
 
-Writes replace whole partitions (per-route copy-on-write) through Spark's
-dynamic partition overwrite; partitions a write does not touch keep their
-files. Reads use the declared schema, restore the declared column order and
-prune partitions when a partition filter is given.
+Writes replace whole folders (copy-on-write) through Spark's dynamic partition
+overwrite; folders a write does not touch keep their files. The key ranges exist
+in storage only: new reports get new keys and most updates concern recent ones, so a
+batch rewrites the few ranges it falls into instead of every partition it names. Reads
+use the declared schema, restore the declared column order and prune folders when a
+filter on them is given.
 
 Tables kept under the mirror policy also hold *marker rows* (``_deleted`` is
 true): they record deletes and route moves, keep a partition that lost its
@@ -21,6 +23,7 @@ from changelake.sources.topic import path_exists
 from changelake.spec import TableSpec
 
 DELETED = "_deleted"
+RANGE = "_range"
 
 
 def stored_schema(spec: TableSpec, key_type: T.DataType | None = None, markers: bool = False) -> T.StructType:
@@ -48,15 +51,15 @@ def read_table(
 ) -> DataFrame:
     """Rows stored at ``path`` with the declared schema and column order.
 
-    ``where`` should constrain partition columns so that only matching
-    partition folders are listed and read. A missing table reads as empty.
+    ``where`` should constrain partition columns or ``RANGE`` so that only matching
+    folders are read. A missing table reads as empty.
     """
     if not path_exists(spark, path):
         df = empty_table(spark, schema)
     else:
-        df = spark.read.schema(schema).parquet(path)
-    if where is not None:
-        df = df.where(where)
+        df = spark.read.schema(T.StructType([*schema.fields, T.StructField(RANGE, T.LongType())])).parquet(path)
+        if where is not None:
+            df = df.where(where)
     if DELETED in schema.fieldNames() and not keep_markers:
         df = df.where(~F.coalesce(F.col(DELETED), F.lit(False))).drop(DELETED)
         return df.select(*[n for n in schema.fieldNames() if n != DELETED])
@@ -79,3 +82,36 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str] | tuple[
         .partitionBy(*partition_by)
         .parquet(path)
     )
+
+
+def with_range(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Add the key range that each row is stored in, if the spec's tables have ranges."""
+    if spec.keys_per_range is None:
+        return rows
+    return rows.withColumn(RANGE, F.floor(F.col(spec.key) / F.lit(spec.keys_per_range)).cast("bigint"))
+
+
+def folder_columns(spec: TableSpec) -> list[str]:
+    return [*spec.partition_by, *([RANGE] if spec.keys_per_range else [])]
+
+
+def write_table(rows: DataFrame, path: str, spec: TableSpec, replace: str = "touched") -> None:
+    """Write ``rows`` of a stored table in the spec's layout; see ``write_partitioned``."""
+    write_partitioned(with_range(rows, spec), path, folder_columns(spec), replace)
+
+
+def read_touched(spark: SparkSession, table: str, schema: T.StructType, rows: DataFrame, partition_by: list[str] | tuple[str, ...], keep_markers: bool = False) -> DataFrame:
+    """Stored rows of exactly the folders that ``rows`` fall into, however many they are.
+
+    One hash per touched folder goes through the driver into the scan's partition filter, as one
+    SQL text, which stays quick for tens of thousands. Should two folders share a hash, one more is read.
+    """
+    folder = "xxhash64(" + ", ".join(f"cast(`{c}` as string), isnull(`{c}`)" for c in partition_by) + ")"
+    touched = [str(r[0]) for r in rows.select(F.expr(folder)).distinct().collect()]
+    where = F.expr(f"{folder} in ({', '.join(touched)})") if touched else F.lit(False)
+    return read_table(spark, table, schema, where=where, keep_markers=keep_markers)
+
+
+def read_touched_table(spark: SparkSession, table: str, schema: T.StructType, rows: DataFrame, spec: TableSpec, keep_markers: bool = False) -> DataFrame:
+    """``read_touched`` for a table in the spec's layout."""
+    return read_touched(spark, table, schema, with_range(rows, spec), folder_columns(spec), keep_markers)

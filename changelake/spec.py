@@ -9,7 +9,7 @@ takes a spec, so no operator hard-codes the bus report columns.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import types as T
 
@@ -37,6 +37,8 @@ class Field:
     logical: T.DataType
     required: bool = False
     max_length: int | None = None
+    # A value of another type counts as null instead of spoiling the whole image.
+    lenient: bool = False
 
     @property
     def wire_type(self) -> T.DataType:
@@ -50,6 +52,10 @@ class TableSpec:
     key: str
     partition_by: tuple[str, ...]
     ordering: str
+    # Stored tables are split below their partition columns by ranges of this many (integer)
+    # keys, so that a merge rewrites one range and not a whole partition. Aim at files of
+    # a few hundred megabytes. None: no such level.
+    keys_per_range: int | None = None
 
     @property
     def names(self) -> list[str]:
@@ -66,6 +72,10 @@ class TableSpec:
         """Columns that identify a stored row: partition columns plus the key."""
         return [*self.partition_by, self.key]
 
+    def with_field(self, field: Field) -> TableSpec:
+        """The spec after the source gained a column. Rows stored before read as null in it; their files stay."""
+        return replace(self, fields=(*self.fields, field))
+
     def wire_schema(self) -> T.StructType:
         return T.StructType([T.StructField(f.name, f.wire_type) for f in self.fields])
 
@@ -97,4 +107,5 @@ BUS_REPORTS = TableSpec(
     key="record_id",
     partition_by=("routeId",),
     ordering="event_time",
+    keys_per_range=50_000_000,
 )

@@ -6,11 +6,11 @@ micro-batch it:
 1. parses and classifies the records (one JSON parse per record);
 2. writes rejected records with their reason to the rejects folder, replacing
    that batch's earlier output so a replay adds nothing;
-3. computes the new content of every partition the batch touches (the merge
-   of the stored rows of those partitions with the batch) and writes it to a
-   *stage* under the checkpoint, then notes the batch id beside it;
+3. computes the new content of every folder (partition and key range) the batch
+   touches, which is the merge of the folder's stored rows with the batch, and writes it
+   to a *stage* under the checkpoint, then notes the batch id beside it;
 4. publishes the stage into the table with dynamic partition overwrite, so
-   routes the batch does not touch keep their files.
+   folders the batch does not touch keep their files.
 
 If the query dies after step 3, Spark delivers the same batch id again on
 restart; the sink finds the finished stage and publishes it again instead of
@@ -27,38 +27,25 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changelake.functions.envelope import mirror_events, parse_changes, usable_images
 from changelake.operators.history import stamp_versions
 from changelake.operators.merge import latest_per_key, upsert
-from changelake.sources.lake import DELETED, read_table, stored_schema, write_partitioned
+from changelake.sources.lake import DELETED, RANGE, read_table, read_touched_table, stored_schema, with_range, write_partitioned, write_table
 from changelake.sources.topic import dedupe_copies, path_exists, spread
 from changelake.spec import TableSpec
 
 
-def read_touched(spark: SparkSession, table: str, schema: T.StructType, rows: DataFrame, partition_by: list[str] | tuple[str, ...], keep_markers: bool = False) -> DataFrame:
-    """Stored rows of exactly the partitions that ``rows`` fall into, however many they are.
+REJECTS = "topic string, partition int, offset bigint, timestamp timestamp, reason string, key binary, value_text string, batch_id bigint"
 
-    The distinct values of each partition column go into the scan's partition filter; with
-    several columns, a semi-join then leaves only the combinations that occur.
-    """
-    parts = list(partition_by)
-    touched = rows.select(*parts).distinct()
-    where = F.lit(True)
-    for c in parts:
-        values = [r[0] for r in touched.select(c).distinct().collect()]
-        one_of = F.col(c).isin([v for v in values if v is not None])
-        where = where & (one_of | F.col(c).isNull() if None in values else one_of)
-    stored = read_table(spark, table, schema, where=where, keep_markers=keep_markers)
-    if len(parts) == 1:
-        return stored
-    same = F.lit(True)
-    for c in parts:
-        same = same & stored[c].eqNullSafe(F.col(f"_touched_{c}"))
-    return stored.join(touched.select(*[F.col(c).alias(f"_touched_{c}") for c in parts]), same, "left_semi")
+
+def write_rejects(parsed: DataFrame, path: str, batch_id: int) -> None:
+    """Write the batch's records that cannot be merged, with their reason and key, in place of its earlier ones."""
+    rejected = parsed.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "timestamp", "reason", "key", "value_text")
+    write_partitioned(dedupe_copies(rejected).withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, ["batch_id"], replace="touched")
 
 
 @dataclass
@@ -79,59 +66,65 @@ class LakeSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        slot = f"{self.stage}/slot={batch_id % 2}"
-        if self._staged_batch(spark, slot) != batch_id:
-            self._stage(spark, batch, batch_id, slot)
-        staged = spark.read.schema(self.schema).parquet(f"{slot}/rows")
-        write_partitioned(staged, self.table, self.spec.partition_by, replace="touched")
-        if self.on_published is not None:
-            self.on_published(batch_id)
+        if not self.is_staged(spark, batch_id):
+            self._stage(spark, batch, batch_id)
+        self.publish(spark, batch_id)
+
+    def _slot(self, batch_id: int) -> str:
+        return f"{self.stage}/slot={batch_id % 2}"
 
-    def _staged_batch(self, spark: SparkSession, slot: str) -> int | None:
-        note = f"{slot}/batch"
+    def is_staged(self, spark: SparkSession, batch_id: int) -> bool:
+        """Whether the batch's new content is complete in its stage."""
+        note = f"{self._slot(batch_id)}/batch"
         if not path_exists(spark, note):
-            return None
+            return False
         rows = spark.read.schema("batch_id bigint").json(note).collect()
-        return int(rows[0]["batch_id"]) if rows else None
+        return bool(rows) and rows[0]["batch_id"] == batch_id
+
+    def publish(self, spark: SparkSession, batch_id: int) -> None:
+        """Put the batch's staged content into the table; doing so again changes nothing."""
+        write_table(spark.read.schema(self.schema).parquet(f"{self._slot(batch_id)}/rows"), self.table, self.spec)
+        if self.on_published is not None:
+            self.on_published(batch_id)
 
-    def _stage(self, spark: SparkSession, batch: DataFrame, batch_id: int, slot: str) -> None:
+    def _stage(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
         parsed = parse_changes(spread(batch) if self.spread_small else batch, self.spec)
         narrow = parsed.select(
             "topic", "partition", "offset", "timestamp", "reason", "before", "after",
+            F.when(F.col("reason").isNotNull(), F.col("key")).alias("key"),
             F.when(F.col("reason").isNotNull(), F.col("value_text")).alias("value_text"),
         ).persist(StorageLevel.MEMORY_AND_DISK)
-        self._cached = []
         try:
             if self.rejects:
-                rejected = dedupe_copies(
-                    narrow.where(F.col("reason").isNotNull()).select(
-                        "topic", "partition", "offset", "timestamp", "reason", "value_text"
-                    )
-                ).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-                write_partitioned(rejected, self.rejects, ["batch_id"], replace="touched")
-            if self.policy == "mirror":
-                content = self._mirror_content(spark, narrow)
-            else:
-                content = self._upsert_content(spark, narrow)
-            content.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{slot}/rows")
-            spark.createDataFrame([(batch_id,)], "batch_id bigint").coalesce(1).write.mode("overwrite").json(
-                f"{slot}/batch"
-            )
+                write_rejects(narrow, self.rejects, batch_id)
+            self.stage_rows(spark, mirror_events(narrow, self.spec) if self.policy == "mirror" else usable_images(narrow, self.spec), batch_id)
         finally:
             narrow.unpersist()
-            for df in self._cached:
-                df.unpersist()
 
-    def _upsert_content(self, spark: SparkSession, parsed: DataFrame) -> DataFrame:
-        images = usable_images(parsed, self.spec)
-        current = read_touched(spark, self.table, self.schema, images, self.spec.partition_by)
-        # upsert precombines the batch itself under either policy.
-        return upsert(current, images, self.spec, self.policy)
+    def stage_rows(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> None:
+        """Stage the merge of the batch's usable images (mirror policy: events) with the table."""
+        self._write_content(spark, rows, f"{self._slot(batch_id)}/rows")
+        spark.createDataFrame([(batch_id,)], "batch_id bigint").coalesce(1).write.mode("overwrite").json(f"{self._slot(batch_id)}/batch")
+
+    def _write_content(self, spark: SparkSession, rows: DataFrame, path: str) -> None:
+        """Write the new content of every folder that `rows` touch."""
+        if self.policy != "mirror":
+            # upsert precombines the batch itself under either policy.
+            merged = upsert(read_touched_table(spark, self.table, self.schema, rows, self.spec), rows, self.spec, self.policy)
+            merged.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(path)
+            return
+        near = self._in_ranges_of(rows)
+        changed = self._changed_keys(spark, rows, near).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._mirror_content(spark, changed, near).select(*self.schema.fieldNames()).write.mode("overwrite").parquet(path)
+        finally:
+            changed.unpersist()
 
     def load(self, spark: SparkSession, images: DataFrame, tag: str) -> None:
         """Merge rows from outside the topic (e.g. an initial snapshot) under the sink's policy.
 
-        ``images`` has the spec's wire columns, ``seq`` and ``partition``. The
+        ``images`` has the spec's wire columns, ``seq`` and ``partition``; under the mirror
+        policy it may hold deletes, marked by ``deleted``. The
         merge is staged under ``tag`` and published like a micro-batch;
         loading the same rows again changes nothing. A load that died while it
         published is published again from its stage, never merged again from a
@@ -140,7 +133,7 @@ class LakeSink:
         stage = f"{self.stage}/load-{tag}"
         if self._load_state(spark, stage) != "staged":
             self._stage_load(spark, images, stage)
-        write_partitioned(spark.read.schema(self.schema).parquet(f"{stage}/rows"), self.table, self.spec.partition_by)
+        write_table(spark.read.schema(self.schema).parquet(f"{stage}/rows"), self.table, self.spec)
         if self.on_published is not None:
             self.on_published(-1)
         self._note_load(spark, stage, "published")
@@ -157,46 +150,42 @@ class LakeSink:
         spark.createDataFrame([(state,)], "state string").coalesce(1).write.mode("overwrite").json(f"{stage}/state")
 
     def _stage_load(self, spark: SparkSession, images: DataFrame, stage: str) -> None:
-        self._cached = []
-        if self.policy == "mirror":
-            content = self._mirror_events_content(spark, images.withColumn("deleted", F.lit(False)))
-        else:
-            current = read_touched(spark, self.table, self.schema, images, self.spec.partition_by)
-            content = upsert(current, images, self.spec, self.policy)
-        content.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{stage}/rows")
-        for df in self._cached:
-            df.unpersist()
+        if self.policy == "mirror" and "deleted" not in images.columns:
+            images = images.withColumn("deleted", F.lit(False))
+        self._write_content(spark, images, f"{stage}/rows")
         self._note_load(spark, stage, "staged")
 
-    def _mirror_content(self, spark: SparkSession, parsed: DataFrame) -> DataFrame:
-        return self._mirror_events_content(spark, mirror_events(parsed, self.spec))
+    def _in_ranges_of(self, rows: DataFrame) -> Column | None:
+        """Filter for the stored key ranges that `rows` fall into, in any partition."""
+        if self.spec.keys_per_range is None:
+            return None
+        ranges = with_range(rows.select(self.spec.key), self.spec).select(RANGE).distinct()
+        return F.col(RANGE).isin([r[0] for r in ranges.collect()])
+
+    def _stored_keys(self, spark: SparkSession, keys: DataFrame, near: Column | None) -> DataFrame:
+        """Key, partition, seq and marker flag of the stored rows of `keys`."""
+        stored = read_table(spark, self.table, self.schema, where=near, keep_markers=True)
+        return stored.select(self.spec.key, *self.spec.partition_by, "seq", DELETED).join(keys.select(self.spec.key), self.spec.key, "left_semi")
+
+    def _changed_keys(self, spark: SparkSession, events: DataFrame, near: Column | None) -> DataFrame:
+        """Each key's newest event, where no stored row is newer."""
+        key = self.spec.key
+        events = events.select(*self.spec.names, "seq", "partition", F.col("deleted").alias(DELETED))
+        won = latest_per_key(events, [key], [F.desc("seq"), F.desc("partition")]).drop("partition")
+        stored_seq = self._stored_keys(spark, won, near).groupBy(key).agg(F.max("seq").alias("_stored_seq"))
+        newer = F.col("_stored_seq").isNull() | (F.col("seq") >= F.col("_stored_seq"))
+        return won.join(stored_seq, key, "left").where(newer).drop("_stored_seq")
 
-    def _mirror_events_content(self, spark: SparkSession, events: DataFrame) -> DataFrame:
+    def _mirror_content(self, spark: SparkSession, changed: DataFrame, near: Column | None) -> DataFrame:
         spec, key = self.spec, self.spec.key
         parts = list(spec.partition_by)
-        cols = [*spec.names, "seq"]
-        events = events.select(*cols, "partition", F.col("deleted").alias(DELETED))
-        won = latest_per_key(events, [key], [F.desc("seq"), F.desc("partition")]).drop("partition")
-
-        stored = read_table(spark, self.table, self.schema, keep_markers=True)
-        # Key lookup: only the key, partition and seq columns of the stored table are read.
-        stored_keys = stored.select(key, *parts, "seq", DELETED).join(won.select(key), key, "left_semi")
-        stored_seq = stored_keys.groupBy(key).agg(F.max("seq").alias("_stored_seq"))
-        changed = (
-            won.join(stored_seq, key, "left")
-            .where(F.col("_stored_seq").isNull() | (F.col("seq") >= F.col("_stored_seq")))
-            .drop("_stored_seq")
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        # Used for the partition list and again for the content; released after staging.
-        self._cached.append(changed)
         # Rows of changed keys left behind in other partitions become markers.
         same_partition = F.lit(True)
         for c in parts:
             same_partition = same_partition & F.col(c).eqNullSafe(F.col(f"_new_{c}"))
         moved = (
             # A marker of an earlier move needs no new one, or its partition would be rewritten for ever.
-            stored_keys.where(~F.coalesce(F.col(DELETED), F.lit(False))).join(
+            self._stored_keys(spark, changed, near).where(~F.coalesce(F.col(DELETED), F.lit(False))).join(
                 changed.select(key, *[F.col(c).alias(f"_new_{c}") for c in parts], F.col("seq").alias("_new_seq")), key
             )
             .where(~same_partition)
@@ -216,7 +205,7 @@ class LakeSink:
             "seq",
             DELETED,
         ).unionByName(markers)
-        kept = read_touched(spark, self.table, self.schema, new_rows, parts, keep_markers=True).join(
+        kept = read_touched_table(spark, self.table, self.schema, new_rows, spec, keep_markers=True).join(
             changed.select(key), key, "left_anti"
         )
         return kept.unionByName(new_rows)

@@ -18,6 +18,8 @@ from changelake.functions.envelope import plain_after_image
 from changelake.sources.topic import TopicSource, read_change_stream
 from changelake.spec import TableSpec
 from changelake.streaming.lake_sink import HistorySink, LakeSink, MultiTableSink
+from changelake.streaming.retention import RetainingSink
+from changelake.streaming.transactions import TransactionSink
 
 
 def _trigger(writer, trigger: dict | None):
@@ -80,6 +82,33 @@ def stream_tables(
     return _start(records, MultiTableSink(sinks), checkpoint, name, trigger)
 
 
+def stream_retaining(
+    spark: SparkSession, source: TopicSource, table: str, spec: TableSpec, checkpoint: str, commits: int = 2,
+    name: str | None = "lake_retaining", trigger: dict | None = None,
+) -> StreamingQuery:
+    """Upsert each micro-batch as one commit and keep the last `commits` readable (``retention.read_as_of``)."""
+    sink = RetainingSink(table, spec, f"{checkpoint}/stage", commits, spread_small=source.spread_small)
+    return _start(read_change_stream(spark, source, checkpoint), sink, checkpoint, name, trigger)
+
+
+def stream_transactions(
+    spark: SparkSession, source: TopicSource, tables: dict[str, str], boundaries: str, spec: TableSpec, checkpoint: str,
+    name: str | None = "lake_transactions", trigger: dict | None = None, rejects: str | None = None,
+    on_published: Callable[[int], None] | None = None,
+) -> StreamingQuery:
+    """Mirror several topics of the same row shape so that each source transaction takes effect whole.
+
+    ``tables`` maps topic name to table folder; ``boundaries`` is the topic that tells where transactions end.
+    ``source`` must deliver all of these topics.
+    """
+    sinks = {
+        topic: LakeSink(path, spec, f"{checkpoint}/stage/{i}", "mirror", on_published=on_published)
+        for i, (topic, path) in enumerate(sorted(tables.items()))
+    }
+    sink = TransactionSink(sinks, boundaries, spec, f"{checkpoint}/transactions", rejects=rejects, spread_small=source.spread_small)
+    return _start(read_change_stream(spark, source, checkpoint), sink, checkpoint, name, trigger)
+
+
 def preview_stream(
     spark: SparkSession, source: TopicSource, spec: TableSpec, sink: str = "console", trigger: dict | None = None,
     keep: str | None = None, **options,

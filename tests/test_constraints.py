@@ -3,6 +3,7 @@
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from changelake.operators import constraints
 from changelake.operators.constraints import check_constraints, fill_generated_columns
@@ -50,3 +51,28 @@ def test_violations(spark):
     # keys: 101, 105, 106, 107, 50, 108, 200, 201 (stored), 202, 105 (repeat), 203
     assert got[8] == ["duplicate_key"] and got[10] == ["duplicate_key"]
     assert sum(1 for v in got.values() if "duplicate_key" in v) == 2
+
+
+def test_given_times_stay(spark):
+    given = incoming(spark).selectExpr("*", "if(row_seq % 2 = 0, null, timestamp_ntz'2020-01-01 00:00:00') event_time")
+    out = fill_generated_columns(given, BUS_REPORTS, "row_seq", 100, datetime.datetime(2026, 3, 10))
+    assert out.columns == given.columns
+    assert {r["row_seq"] % 2: r["event_time"] for r in out.collect()} == {0: None, 1: datetime.datetime(2020, 1, 1)}
+
+
+def test_a_key_sent_again_and_again_spreads_over_all_tasks(spark):
+    rows = spark.range(8000).selectExpr("id row_seq", "if(id % 2 = 0, 7, id) record_id").withColumns(
+        {f.name: F.lit(1).cast(f.logical) for f in BUS_REPORTS.fields if f.name not in ("record_id", "event_time")}
+    )
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = check_constraints(rows, BUS_REPORTS, "row_seq", spark.createDataFrame([(9,)], "record_id bigint"))
+        tasks = found.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(F.array_contains("violations", "duplicate_key"))).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(tasks) == 8 and max(t[1] for t in tasks) < 1.3 * 1000
+    assert sum(t[2] for t in tasks) == 4000 + 1  # key 7 has 4001 rows, all but the first repeat it; key 9 is stored

@@ -32,6 +32,8 @@ JOBS = {
     "upsert_event_time": lake_jobs.upsert_event_time,
     "stream_upsert_event_time": stream_jobs.stream_upsert_event_time,
     "stream_mirror": stream_jobs.stream_mirror,
+    "stream_transactions": stream_jobs.stream_transactions,
+    "refresh_route_summary": lake_jobs.refresh_route_summary,
     "reject_summary": envelope_jobs.reject_summary,
     "net_changes": envelope_jobs.net_changes,
     "state_as_of_timestamp": envelope_jobs.state_as_of_timestamp,

@@ -1,5 +1,6 @@
 """The upsert stream end to end on small made-up topics: replay, recovery, mirror and pruning."""
 
+import dataclasses
 import pathlib
 
 import pytest
@@ -7,10 +8,10 @@ from pyspark.sql import functions as F
 
 from changelake.functions.envelope import parse_changes, usable_images
 from changelake.plans.stream_jobs import run_history
-from changelake.sources.lake import read_table, stored_schema
+from changelake.sources.lake import read_table, read_touched, stored_schema
 from changelake.sources.topic import TopicSource, kafka_start
 from changelake.spec import BUS_REPORTS
-from changelake.streaming.lake_sink import LakeSink, read_touched
+from changelake.streaming.lake_sink import LakeSink
 from changelake.streaming.runner import run_until_done, stream_upsert
 from tests.helpers import envelope, records, report
 
@@ -21,9 +22,9 @@ def land(spark, path, rows):
     records(spark, rows).write.mode("append").parquet(path)
 
 
-def run(spark, work, policy="arrival", on_published=None, **source):
+def run(spark, work, policy="arrival", on_published=None, spec=BUS_REPORTS, **source):
     src = TopicSource(path=f"{work}/topic", topics=("fleetcdc.transit.bus_status",), **source)
-    q = stream_upsert(spark, src, f"{work}/table", BUS_REPORTS, f"{work}/ckpt", name=None, trigger=ONCE,
+    q = stream_upsert(spark, src, f"{work}/table", spec, f"{work}/ckpt", name=None, trigger=ONCE,
                       policy=policy, rejects=f"{work}/rejects", on_published=on_published)
     run_until_done(q)
     return read_table(spark, f"{work}/table", stored_schema(BUS_REPORTS, markers=policy == "mirror"))
@@ -75,10 +76,10 @@ def test_untouched_routes_keep_their_files(spark, workdir):
     land(spark, f"{workdir}/topic", [(0, 10, envelope("c", report(1, 7, 10, 1000))),
                                       (0, 11, envelope("c", report(2, 9, 20, 1000)))])
     run(spark, workdir)
-    before = sorted(r[0] for r in spark.read.format("binaryFile").load(f"{workdir}/table/routeId=9").select("path").collect())
+    before = sorted(r[0] for r in spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{workdir}/table/routeId=9").select("path").collect())
     land(spark, f"{workdir}/topic", [(0, 12, envelope("u", report(1, 7, 11, 1000)))])
     run(spark, workdir)
-    after = sorted(r[0] for r in spark.read.format("binaryFile").load(f"{workdir}/table/routeId=9").select("path").collect())
+    after = sorted(r[0] for r in spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{workdir}/table/routeId=9").select("path").collect())
     assert before == after
 
 
@@ -190,7 +191,7 @@ def test_kafka_start_options():
 
 def test_mirror_leaves_the_route_of_an_earlier_move_alone(spark, workdir):
     def files():
-        return {p.name for p in pathlib.Path(workdir, "table", "routeId=7").glob("*.parquet")}
+        return {p.name for p in pathlib.Path(workdir, "table", "routeId=7").rglob("*.parquet")}
 
     for offset, route in ((10, 7), (11, 8)):
         land(spark, f"{workdir}/topic", [(0, offset, envelope("u", report(1, route, offset, 1000)))])
@@ -224,3 +225,46 @@ def test_touched_partitions_are_exact_at_any_number(spark, workdir):
     touched = rows.where("a != b")
     got = read_touched(spark, table, spark.createDataFrame([], schema).schema, touched, ["a", "b"])
     assert sorted((r.a, r.b) for r in got.collect()) == [(a, b) for a in range(4) for b in range(4) if a != b]
+
+
+def stored_files(workdir):
+    """Data files of the table by folder (relative to it)."""
+    table = pathlib.Path(workdir, "table")
+    found = {}
+    for p in table.rglob("*.parquet"):
+        found.setdefault(str(p.parent.relative_to(table)), set()).add(p.name)
+    return found
+
+
+@pytest.mark.parametrize("policy", ["arrival", "event_time", "mirror"])
+def test_updating_one_report_rewrites_only_its_key_range(spark, workdir, policy):
+    spec = dataclasses.replace(BUS_REPORTS, keys_per_range=100)
+    keys = [5, 99, 100, 250, 299]
+    land(spark, f"{workdir}/topic", [(0, 10 + i, envelope("c", report(k, route, 10, 1000))) for i, (k, route) in enumerate((k, r) for k in keys for r in (7, 8) if policy != "mirror" or r == 7)])
+    before_rows = table_rows(run(spark, workdir, policy, spec=spec))
+    before = stored_files(workdir)
+    assert {f for f in before if f.startswith("routeId=7")} == {f"routeId=7/_range={k}" for k in (0, 1, 2)}
+    land(spark, f"{workdir}/topic", [(0, 90, envelope("u", report(250, 7, 99, 2000)))])
+    after_rows = table_rows(run(spark, workdir, policy, spec=spec))
+    after = stored_files(workdir)
+    assert {f for f in after if after[f] != before[f]} == {"routeId=7/_range=2"}
+    assert after_rows == sorted([r for r in before_rows if r[:2] != (250, 7)] + [(250, 7, 99, 90)])
+
+
+def test_a_mirrored_table_is_searched_for_keys_in_their_ranges_only(spark, workdir):
+    spec = dataclasses.replace(BUS_REPORTS, keys_per_range=100)
+    land(spark, f"{workdir}/topic", [(0, k, envelope("c", report(k, 7, 10, 1000))) for k in (1, 150, 250)])
+    run(spark, workdir, "mirror", spec=spec)
+    sink = LakeSink(f"{workdir}/table", spec, f"{workdir}/stage", "mirror")
+    moved = spark.createDataFrame([(150,)], "record_id int")
+    found = sink._stored_keys(spark, moved, sink._in_ranges_of(moved))
+    assert [r["record_id"] for r in found.collect()] == [150]
+    assert len(found.inputFiles()) == 3  # the table's files; the scan's partition filter leaves one
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [_range" in plan or "PartitionFilters: [isnotnull(_range" in plan
+    # a report that moves to another route leaves none behind, and the other ranges keep their files
+    before = stored_files(workdir)
+    land(spark, f"{workdir}/topic", [(0, 900, envelope("u", report(150, 8, 11, 2000)))])
+    assert table_rows(run(spark, workdir, "mirror", spec=spec)) == [(1, 7, 10, 1), (150, 8, 11, 900), (250, 7, 10, 250)]
+    after = stored_files(workdir)
+    assert {f for f in after if after[f] != before.get(f)} == {"routeId=7/_range=1", "routeId=8/_range=1"}
