@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changelake.functions.wire import to_logical_types
+from changelake.functions.wire import to_wire_types
 from changelake.operators import history
 from changelake.operators.merge import current_rows, latest_per_key, mirror_merge, upsert as merge
 from changelake.plans.common import REPORT_COLUMNS, SPEC, lake_versions, stored_columns, table
@@ -14,6 +15,7 @@ from changelake.plans.common import parsed
 from changelake.functions.envelope import mirror_events
 from changelake.plans.envelope_jobs import images
 from changelake.session import work_dir, written
+from changelake.operators.resync import resync, synced_schema
 from changelake.operators.summary import HourlySummary
 from changelake.sources.lake import read_table, read_touched_table, stored_schema, write_table
 
@@ -180,3 +182,11 @@ def refresh_route_summary(spark: SparkSession, data_dir: str, start: int = 1236)
     summary.start(history_rows, start)
     summary.refresh(history_rows)
     return summary.read()
+
+
+def resync_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored table of the earlier snapshot, brought in line with the current one; only key ranges that differ are rewritten."""
+    path = f"{work_dir(spark, 'resync')}/table"
+    for commit, name in enumerate(("bus_status_earlier", "bus_status"), 1):
+        resync(spark, path, to_wire_types(table(spark, data_dir, name), SPEC), SPEC, commit)
+    return read_table(spark, path, synced_schema(SPEC)).withColumn("commit_id", F.col("commit_id").cast("int"))

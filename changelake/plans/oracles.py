@@ -219,6 +219,19 @@ WHERE NOT in_tx OR tx_id IN (SELECT ended_id FROM whole)
 QUALIFY row_number() OVER (PARTITION BY topic, record_id ORDER BY seq DESC, "partition" DESC) = 1 AND NOT del
 """
 
+LAST_REPORT_OF_THE_VEHICLE_AHEAD_SQL = f"""
+WITH m AS ({MIRROR_STATE_SQL}),
+pairs AS (
+  SELECT r.*, a.record_id AS ahead_record_id, r.event_time - a.event_time AS age_ms,
+         2 * 6371000 * asin(sqrt(least(1, power(sin(radians(a.lat - r.lat) / 2), 2)
+           + cos(radians(r.lat)) * cos(radians(a.lat)) * power(sin(radians(a.lon - r.lon) / 2), 2)))) AS distance_m
+  FROM m r LEFT JOIN m a ON a.id = r."leadingVehicleId" AND a.id <> r.id AND a.event_time <= r.event_time
+  WHERE r."leadingVehicleId" IS NOT NULL
+)
+SELECT record_id, "routeId", id, "leadingVehicleId", event_time, ahead_record_id, age_ms, distance_m FROM pairs
+QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY age_ms NULLS LAST, ahead_record_id DESC) = 1
+"""
+
 REPORTS_AND_SPEED_PER_ROUTE_AND_HOUR_SQL = f"""
 WITH now AS ({CURRENT_LAKE_TABLE_SQL})
 SELECT "routeId", event_time - event_time % 3600000 AS hour_start, count(*) AS reports, avg(kph) AS mean_kph
@@ -580,6 +593,12 @@ SNAPSHOT_RECORDS_SQL = f"""
 SELECT 'fleetcdc.transit.bus_status' AS topic, record_id, 'r' AS op, {_wire_struct("s")} AS after FROM bus_status s
 """
 
+SNAPSHOT_WITH_COMMITS_SQL = f"""
+WITH old AS ({WIRE_TYPED_SOURCE_SQL.replace("bus_status", "bus_status_earlier")}), new AS ({WIRE_TYPED_SOURCE_SQL}),
+same AS (SELECT record_id FROM (SELECT * FROM old INTERSECT SELECT * FROM new))
+SELECT *, CASE WHEN record_id IN (SELECT record_id FROM same) THEN 1 ELSE 2 END AS commit_id FROM new
+"""
+
 ORACLES: dict[str, str] = {
     "quarantine_rejects": REJECTED_RECORDS_SQL,
     "latest_per_key": NEWEST_IMAGE_PER_IDENTITY_SQL,
@@ -596,6 +615,8 @@ ORACLES: dict[str, str] = {
     "upsert_event_time": EVENT_TIME_UPSERT_SQL,
     "stream_upsert_event_time": EVENT_TIME_UPSERT_SQL,
     "stream_mirror": MIRROR_STATE_SQL,
+    "vehicle_ahead_gaps": LAST_REPORT_OF_THE_VEHICLE_AHEAD_SQL,
+    "resync_from_snapshot": SNAPSHOT_WITH_COMMITS_SQL,
     "stream_transactions": WHOLE_TRANSACTIONS_SQL,
     "refresh_route_summary": REPORTS_AND_SPEED_PER_ROUTE_AND_HOUR_SQL,
     "reject_summary": REJECT_COUNTS_SQL,

@@ -7,6 +7,7 @@ for it to finish and returns the stored table read back from Parquet.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -16,6 +17,8 @@ from pyspark.sql import types as T
 
 from changelake.functions.wire import wire_image
 from changelake.operators.merge import current_rows
+from changelake.operators.ordered import asof_join
+from changelake.operators.summary import HOUR_MS
 from changelake.plans.common import BUS_TOPIC, SPEC, TRAM_TOPIC, TRANSACTION_TOPIC, lake_versions, stored_columns, table, topic_source
 from changelake.session import work_dir
 from changelake.sources.lake import read_table, stored_schema, write_table
@@ -25,11 +28,13 @@ from changelake.streaming.lake_sink import REJECTS, LakeSink
 from changelake.streaming.runner import preview_stream as start_preview
 from changelake.streaming.replay import replay_rejects as replay
 from changelake.streaming.retention import read_versions
-from changelake.streaming.runner import run_until_done, stream_history, stream_retaining, stream_tables
+from changelake.streaming.runner import run_until_done, stream_history, stream_retaining, stream_tables, stream_with_snapshot
 from changelake.streaming.runner import stream_transactions as start_transactions
 from changelake.streaming.runner import stream_upsert as start_upsert
+from changelake.streaming.snapshot import ChunkReader
 
 ONCE = {"availableNow": True}
+EARTH_RADIUS_M = 6_371_000
 
 
 def run_upsert(
@@ -170,6 +175,29 @@ def run_retaining(spark: SparkSession, source: TopicSource, work: str, commits:
     return read_versions(spark, f"{work}/table", SPEC)
 
 
+def run_with_snapshot(spark: SparkSession, source: TopicSource, work: str, chunks: Sequence[ChunkReader]) -> DataFrame:
+    """Follow what is available while the snapshot is loaded chunk by chunk, and return the mirrored table."""
+    query, sink = stream_with_snapshot(spark, source, f"{work}/table", SPEC, f"{work}/checkpoint", chunks, name=None, trigger=ONCE)
+    run_until_done(query)
+    sink.finish(spark)
+    return read_table(spark, f"{work}/table", stored_schema(SPEC, markers=True))
+
+
+def vehicle_ahead_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each report that names a vehicle ahead: that vehicle's last report by then, its age and distance."""
+    reports = stream_mirror(spark, data_dir)
+    named = reports.where("leadingVehicleId is not null").select("record_id", "routeId", "id", "leadingVehicleId", "event_time", "lat", "lon")
+    named = named.withColumn("ahead_id", F.when(F.col("leadingVehicleId") != F.col("id"), F.col("leadingVehicleId")))
+    ahead = reports.select(F.col("id").alias("ahead_id"), "event_time", "record_id", "lat", "lon")
+    found = asof_join(named, ahead, "ahead_id", "event_time", "record_id", HOUR_MS, "ahead")
+    lat, lon, to_lat, to_lon = (F.radians(c) for c in ("lat", "lon", "ahead.lat", "ahead.lon"))
+    half = F.sin((to_lat - lat) / 2) ** 2 + F.cos(lat) * F.cos(to_lat) * F.sin((to_lon - lon) / 2) ** 2
+    return found.select(
+        "record_id", "routeId", "id", "leadingVehicleId", "event_time", F.col("ahead.record_id").alias("ahead_record_id"),
+        (F.col("event_time") - F.col("ahead.event_time")).alias("age_ms"), (2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(half, F.lit(1.0))))).alias("distance_m"),
+    )
+
+
 def replay_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mirrored table after its rejected records were repaired, where possible, and merged at their own offsets."""
     work = work_dir(spark, "replay_rejects")

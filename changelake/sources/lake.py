@@ -100,16 +100,20 @@ def write_table(rows: DataFrame, path: str, spec: TableSpec, replace: str = "tou
     write_partitioned(with_range(rows, spec), path, folder_columns(spec), replace)
 
 
-def read_touched(spark: SparkSession, table: str, schema: T.StructType, rows: DataFrame, partition_by: list[str] | tuple[str, ...], keep_markers: bool = False) -> DataFrame:
-    """Stored rows of exactly the folders that ``rows`` fall into, however many they are.
+def in_folders_of(rows: DataFrame, folder_columns: list[str] | tuple[str, ...]) -> Column:
+    """Filter for the folders that ``rows`` fall into, for a stored table or any frame with the folder columns.
 
-    One hash per touched folder goes through the driver into the scan's partition filter, as one
-    SQL text, which stays quick for tens of thousands. Should two folders share a hash, one more is read.
+    One hash per folder goes through the driver into one SQL text, which stays quick for tens of
+    thousands. Should two folders share a hash, one more passes.
     """
-    folder = "xxhash64(" + ", ".join(f"cast(`{c}` as string), isnull(`{c}`)" for c in partition_by) + ")"
+    folder = "xxhash64(" + ", ".join(f"cast(`{c}` as string), isnull(`{c}`)" for c in folder_columns) + ")"
     touched = [str(r[0]) for r in rows.select(F.expr(folder)).distinct().collect()]
-    where = F.expr(f"{folder} in ({', '.join(touched)})") if touched else F.lit(False)
-    return read_table(spark, table, schema, where=where, keep_markers=keep_markers)
+    return F.expr(f"{folder} in ({', '.join(touched)})") if touched else F.lit(False)
+
+
+def read_touched(spark: SparkSession, table: str, schema: T.StructType, rows: DataFrame, partition_by: list[str] | tuple[str, ...], keep_markers: bool = False) -> DataFrame:
+    """Stored rows of exactly the folders that ``rows`` fall into, however many they are."""
+    return read_table(spark, table, schema, where=in_folders_of(rows, partition_by), keep_markers=keep_markers)
 
 
 def read_touched_table(spark: SparkSession, table: str, schema: T.StructType, rows: DataFrame, spec: TableSpec, keep_markers: bool = False) -> DataFrame:

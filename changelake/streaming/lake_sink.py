@@ -104,7 +104,10 @@ class LakeSink:
     def stage_rows(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> None:
         """Stage the merge of the batch's usable images (mirror policy: events) with the table."""
         self._write_content(spark, rows, f"{self._slot(batch_id)}/rows")
-        spark.createDataFrame([(batch_id,)], "batch_id bigint").coalesce(1).write.mode("overwrite").json(f"{self._slot(batch_id)}/batch")
+        self._note_batch(spark, batch_id, batch_id)
+
+    def _note_batch(self, spark: SparkSession, slot: int, batch_id: int) -> None:
+        spark.createDataFrame([(batch_id,)], "batch_id bigint").coalesce(1).write.mode("overwrite").json(f"{self._slot(slot)}/batch")
 
     def _write_content(self, spark: SparkSession, rows: DataFrame, path: str) -> None:
         """Write the new content of every folder that `rows` touch."""
@@ -120,6 +123,9 @@ class LakeSink:
         finally:
             changed.unpersist()
 
+    def is_loaded(self, spark: SparkSession, tag: str) -> bool:
+        return self._load_state(spark, f"{self.stage}/load-{tag}") == "published"
+
     def load(self, spark: SparkSession, images: DataFrame, tag: str) -> None:
         """Merge rows from outside the topic (e.g. an initial snapshot) under the sink's policy.
 
@@ -133,6 +139,9 @@ class LakeSink:
         stage = f"{self.stage}/load-{tag}"
         if self._load_state(spark, stage) != "staged":
             self._stage_load(spark, images, stage)
+        # A micro-batch that is delivered again must be merged anew: its stage lacks these rows.
+        for slot in (0, 1):
+            self._note_batch(spark, slot, -1)
         write_table(spark.read.schema(self.schema).parquet(f"{stage}/rows"), self.table, self.spec)
         if self.on_published is not None:
             self.on_published(-1)

@@ -9,7 +9,7 @@ priority over the configured start.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +19,7 @@ from changelake.sources.topic import TopicSource, read_change_stream
 from changelake.spec import TableSpec
 from changelake.streaming.lake_sink import HistorySink, LakeSink, MultiTableSink
 from changelake.streaming.retention import RetainingSink
+from changelake.streaming.snapshot import ChunkReader, SnapshotSink
 from changelake.streaming.transactions import TransactionSink
 
 
@@ -82,6 +83,18 @@ def stream_tables(
     return _start(records, MultiTableSink(sinks), checkpoint, name, trigger)
 
 
+def stream_with_snapshot(
+    spark: SparkSession, source: TopicSource, table: str, spec: TableSpec, checkpoint: str, chunks: Sequence[ChunkReader],
+    name: str | None = "lake_snapshot", trigger: dict | None = None,
+) -> tuple[StreamingQuery, SnapshotSink]:
+    """Mirror ``source`` while `chunks` of a snapshot are loaded between its micro-batches.
+
+    The sink's ``finish`` loads the chunks that are left when the query has ended.
+    """
+    sink = SnapshotSink(LakeSink(table, spec, f"{checkpoint}/stage", "mirror", spread_small=source.spread_small), chunks)
+    return _start(read_change_stream(spark, source, checkpoint), sink, checkpoint, name, trigger), sink
+
+
 def stream_retaining(
     spark: SparkSession, source: TopicSource, table: str, spec: TableSpec, checkpoint: str, commits: int = 2,
     name: str | None = "lake_retaining", trigger: dict | None = None,

@@ -1,5 +1,6 @@
 """Jobs over the test tables, checked against independent SQL and against laws they must keep."""
 
+import dataclasses
 import datetime
 import os
 
@@ -11,6 +12,7 @@ from changelake.functions.envelope import plain_after_image
 from changelake.functions.wire import to_wire_types
 from changelake.operators.capture import diff_to_changes
 from changelake.operators.merge import mirror_merge
+from changelake.operators.resync import diff_by_ranges, differing_ranges
 from changelake.plans import capture_jobs, envelope_jobs, lake_jobs, stream_jobs, topic_jobs
 from changelake.plans.oracles import ORACLES
 from changelake.sources.lake import empty_table, stored_schema
@@ -32,6 +34,7 @@ JOBS = {
     "upsert_event_time": lake_jobs.upsert_event_time,
     "stream_upsert_event_time": stream_jobs.stream_upsert_event_time,
     "stream_mirror": stream_jobs.stream_mirror,
+    "resync_from_snapshot": lake_jobs.resync_from_snapshot,
     "stream_transactions": stream_jobs.stream_transactions,
     "refresh_route_summary": lake_jobs.refresh_route_summary,
     "reject_summary": envelope_jobs.reject_summary,
@@ -124,6 +127,25 @@ def test_matches_expected_sql(utc, data_root, scale, name):
     assert got == want
 
 
+@pytest.mark.parametrize("scale", SCALES)
+def test_vehicles_ahead_match_expected_sql(utc, data_root, scale):
+    data_dir = f"{data_root}/{scale}"
+    rows = sorted(map(tuple, stream_jobs.vehicle_ahead_gaps(utc, data_dir).collect()))
+    want = sorted(duck(data_dir).execute(ORACLES["vehicle_ahead_gaps"]).fetchall())
+    assert [r[:-1] for r in rows] == [r[:-1] for r in want]
+    assert all((a[-1] is None) == (b[-1] is None) and abs((a[-1] or 0) - (b[-1] or 0)) < 0.01 for a, b in zip(rows, want, strict=True))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_diff_by_ranges_gives_the_same_changes(spark, data_root, scale):
+    old, new = (spark.read.parquet(f"{data_root}/{scale}/{n}.parquet") for n in ("bus_status_earlier", "bus_status"))
+    spec = dataclasses.replace(BUS_REPORTS, keys_per_range=20)
+    assert canon(map(tuple, diff_by_ranges(old, new, spec).collect())) == canon(map(tuple, diff_to_changes(old, new, spec).collect()))
+    near = new.where("record_id != 1").unionByName(new.where("record_id = 1").withColumn("kph", F.lit(-1)))
+    assert diff_by_ranges(new, near, spec).count() == new.where("record_id = 1").count()
+    assert differing_ranges(new, new.repartition(5), spec).count() == 0
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_envelope_round_trip_is_identity(spark, data_root, scale):
     assert capture_jobs.envelope_round_trip(spark, f"{data_root}/{scale}").count() == 0
