@@ -95,13 +95,13 @@ class ItemIndex:
 def benchmark_indexes(items: DataFrame, least: float, id_col: str = "item_id", text_col: str = "text") -> list[ItemIndex]:
     """Indexes over all items, ``ITEMS_PER_PASS`` each.
 
-    Items of fewer than ``WIDTH`` words, or without text, are too short to tell a passage
-    from chance and are left out.
+    An item of fewer than ``WIDTH`` words is one shingle as a whole, which only a document of
+    the same few words has. Items without a word are left out.
     """
     rows = items.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null").distinct()
     found = sorted((r["id"] is None, r["id"], r["text"]) for r in rows.toLocalIterator())
     counts = words(pa.array([t for *_, t in found], pa.string())).counts() if found else []
-    found = [f for f, n in zip(found, counts, strict=True) if n >= WIDTH]
+    found = [f for f, n in zip(found, counts, strict=True) if n]
     if not found:
         return []
     owner, value = shingles(words(pa.array([t for *_, t in found], pa.string())), WIDTH)

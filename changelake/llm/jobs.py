@@ -40,7 +40,7 @@ def tokenizer_json(name: str = "word_bpe_49k.json", folder: str | None = None) -
 def token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode all documents into token files and read each document's place, length and checksum back."""
     docs = _table(spark, data_dir, "documents")
-    return read_checksums(write_tokens(docs, token_folder(spark), tokenizer_json(), end_id=1, by_word=True))
+    return read_checksums(write_tokens(docs, token_folder(spark), tokenizer_json(), end_id=1, by_word=True), docs.schema["doc_id"].dataType)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

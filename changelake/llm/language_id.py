@@ -147,13 +147,17 @@ def phrases(model: Model, points: np.ndarray, starts: np.ndarray, ends: np.ndarr
     return out
 
 
-def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id") -> list[Model]:
-    """A model per label, from a fixed sample of at most ``SAMPLE_TEXTS`` texts and ``SAMPLE_CHARS`` letters each."""
-    rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("h"))
+def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> list[Model]:
+    """A model per label, from a fixed sample of at most ``SAMPLE_TEXTS`` different texts and ``SAMPLE_CHARS`` letters each.
+
+    The sample depends on texts and labels alone, not on ids, order or copies.
+    """
+    rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("h"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
+    chosen = rows.select("lang", "h").distinct().withColumn("r", rank).where(F.col("r") <= SAMPLE_TEXTS)
     part = F.substring("text", 1, SAMPLE_CHARS // 10)  # one long text must not be the whole sample
-    sample = rows.withColumn("r", rank).where(F.col("r") <= SAMPLE_TEXTS).select("lang", "r", part.alias("text")).collect()
+    sample = rows.join(F.broadcast(chosen), ["lang", "h"]).select("lang", "r", part.alias("text")).dropDuplicates(["lang", "r"]).collect()
     texts: dict[str, list[str]] = {}
     for row in sorted(sample, key=lambda r: (r["lang"], r["r"])):
         texts.setdefault(row["lang"], []).append(row["text"])
