@@ -45,7 +45,8 @@ def weighted_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def token_output(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Write the documents' token files and return each document's place, length and checksum in them."""
-    return read_checksums(write_tokens(docs, token_folder(spark), tokenizer_json(), end_id=1, by_word=True))
+    shards = write_tokens(docs, token_folder(spark), tokenizer_json(), end_id=1, by_word=True)
+    return read_checksums(shards, docs.schema["doc_id"].dataType)
 
 
 STAGES = [
