@@ -50,6 +50,21 @@ def version_intervals(history: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
+def change_feed(history: DataFrame, spec: TableSpec, deleted: str = "deleted") -> DataFrame:
+    """What each commit of a mirrored table's history changed: ``batch_id``, the key, ``op``, ``before`` and ``after``.
+
+    A key's image after a commit that wrote it is its newest version there that is no marker, or null. A move to
+    another partition is one update; commits that leave the image as it was give no row. A key has
+    one row per commit in its window, however many versions the commit wrote.
+    """
+    image, order = F.struct(*spec.names), F.struct("seq", *spec.partition_by)
+    live = F.when(~F.coalesce(F.col(deleted), F.lit(False)), F.struct(order.alias("order"), image.alias("image")))
+    states = history.groupBy("batch_id", F.col(spec.key)).agg(F.max(live).alias("_live")).withColumn("after", F.col("_live.image"))
+    states = states.withColumn("before", F.lag("after").over(Window.partitionBy(spec.key).orderBy("batch_id")))
+    op = F.when(F.col("before").isNull(), "c").when(F.col("after").isNull(), "d").otherwise("u")
+    return states.where(~F.col("before").eqNullSafe(F.col("after"))).select("batch_id", spec.key, op.alias("op"), "before", "after")
+
+
 def oldest_retained(history: DataFrame, commits: int) -> Column:
     """The ``commits``-th greatest commit id, or the smallest if there are fewer."""
     newest = history.select("batch_id").distinct().orderBy(F.desc("batch_id")).limit(commits)

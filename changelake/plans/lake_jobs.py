@@ -17,7 +17,7 @@ from changelake.plans.envelope_jobs import images
 from changelake.session import work_dir, written
 from changelake.operators.resync import resync, synced_schema
 from changelake.operators.summary import HourlySummary
-from changelake.sources.lake import read_table, read_touched_table, stored_schema, write_table
+from changelake.sources.lake import read_table, read_touched_table, stored_schema, write_partitioned as write_folders, write_table
 
 IDENTITY = ["batch_id", *SPEC.identity]
 
@@ -66,6 +66,14 @@ def compact_lake_markers(spark: SparkSession, data_dir: str, commits: int = 2) -
     return spark.read.schema(versions.schema).parquet(stored).select(*versions.columns)
 
 
+def lake_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each commit changed in the mirrored table, stored by commit so that followers read only new ones."""
+    path = f"{work_dir(spark, 'change_feed')}/feed"
+    feed = history.change_feed(table(spark, data_dir, "mirror_versions"), SPEC)
+    write_folders(feed, path, ["batch_id"], replace="all")
+    return spark.read.schema(feed.schema).parquet(path).select(*feed.columns)
+
+
 def convert_from_wire_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored versions with 0/1 back to booleans and epoch milliseconds back to zoneless datetimes."""
     v = versions(spark, data_dir).dropDuplicates(IDENTITY)

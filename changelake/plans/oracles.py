@@ -599,6 +599,39 @@ same AS (SELECT record_id FROM (SELECT * FROM old INTERSECT SELECT * FROM new))
 SELECT *, CASE WHEN record_id IN (SELECT record_id FROM same) THEN 1 ELSE 2 END AS commit_id FROM new
 """
 
+CHANGES_PER_COMMIT_SQL = f"""
+WITH commits AS (SELECT DISTINCT batch_id, record_id FROM mirror_versions),
+live AS (
+  SELECT batch_id, record_id, {_image_struct("", "TRUE")} AS image FROM mirror_versions WHERE NOT coalesce(deleted, FALSE)
+  QUALIFY row_number() OVER (PARTITION BY batch_id, record_id ORDER BY seq DESC, "routeId" DESC) = 1
+),
+states AS (
+  SELECT batch_id, record_id, lag(image) OVER (PARTITION BY record_id ORDER BY batch_id) AS before, image AS after
+  FROM commits LEFT JOIN live USING (batch_id, record_id)
+)
+SELECT batch_id, record_id, CASE WHEN before IS NULL THEN 'c' WHEN after IS NULL THEN 'd' ELSE 'u' END, before, after
+FROM states WHERE before IS DISTINCT FROM after
+"""
+
+RUNS_ON_ONE_ROUTE_SQL = f"""
+WITH reports AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY event_time, record_id) AS nth,
+         row_number() OVER (PARTITION BY id, "routeId" ORDER BY event_time, record_id) AS nth_there
+  FROM ({MIRROR_STATE_SQL}) WHERE id IS NOT NULL
+),
+runs AS (
+  SELECT id, arg_min(record_id, nth) AS first_record_id, "routeId", min(event_time) AS start_time, max(event_time) AS end_time, count(*) AS reports, min(nth) AS nth
+  FROM reports GROUP BY id, "routeId", nth - nth_there
+)
+SELECT * EXCLUDE (nth), lead("routeId") OVER (PARTITION BY id ORDER BY nth) FROM runs
+"""
+
+SOURCE_ROWS_THE_LAKE_HOLDS_SQL = f"""
+WITH source AS (SELECT {COLS} FROM bus_status UNION ALL SELECT {COLS} FROM ({ACCEPTED_INCOMING_SQL}))
+SELECT * FROM ({WIRE_TYPED_SOURCE_SQL.replace("bus_status", "source")})
+WHERE event_time IS NOT NULL AND record_id BETWEEN -2147483648 AND 2147483647 AND isfinite(lat) AND isfinite(lon)
+"""
+
 ORACLES: dict[str, str] = {
     "quarantine_rejects": REJECTED_RECORDS_SQL,
     "latest_per_key": NEWEST_IMAGE_PER_IDENTITY_SQL,
@@ -658,6 +691,9 @@ ORACLES: dict[str, str] = {
     "resume_from_checkpoint": NEWEST_IMAGE_PER_IDENTITY_SQL,
     "scheduled_catch_up": NEWEST_IMAGE_PER_IDENTITY_SQL,
     "recover_failed_commit": NEWEST_IMAGE_PER_IDENTITY_SQL,
+    "lake_change_feed": CHANGES_PER_COMMIT_SQL,
+    "vehicle_route_runs": RUNS_ON_ONE_ROUTE_SQL,
+    "source_to_lake": SOURCE_ROWS_THE_LAKE_HOLDS_SQL,
     "parse_envelope": PARSED_ENVELOPES_SQL,
     "initial_snapshot_capture": SNAPSHOT_RECORDS_SQL,
 }

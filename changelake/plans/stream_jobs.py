@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changelake.functions.wire import wire_image
+from changelake.functions.envelope import encode_envelope
+from changelake.functions.wire import wire_column, wire_image
+from changelake.operators.capture import publish_records, source_block
 from changelake.operators.merge import current_rows
-from changelake.operators.ordered import asof_join
+from changelake.operators.ordered import asof_join, value_runs
 from changelake.operators.summary import HOUR_MS
-from changelake.plans.common import BUS_TOPIC, SPEC, TRAM_TOPIC, TRANSACTION_TOPIC, lake_versions, stored_columns, table, topic_source
+from changelake.plans.capture_jobs import TOPIC_PARTITIONS, load_incoming_reports
+from changelake.plans.common import BUS_TABLE, BUS_TOPIC, DATABASE, SPEC, TRAM_TOPIC, TRANSACTION_TOPIC, lake_versions, stored_columns, table, topic_source
 from changelake.session import work_dir
 from changelake.sources.lake import read_table, stored_schema, write_table
 from changelake.sources.topic import TopicSource
@@ -198,6 +201,29 @@ def vehicle_ahead_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def vehicle_route_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which each vehicle served one route without a break, and the route it went to next."""
+    reports = stream_mirror(spark, data_dir).where("id is not null")
+    runs = value_runs(reports, "id", "event_time", "record_id", "routeId", 24 * HOUR_MS)
+    return runs.select(
+        "id", F.col("first.record_id").alias("first_record_id"), "routeId", F.col("first.event_time").alias("start_time"),
+        F.col("last.event_time").alias("end_time"), F.col("rows").alias("reports"), F.col("next_value").alias("next_routeId"),
+    )
+
+
+def source_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole path: incoming reports join the source table, which is captured as change records and streamed into the lake."""
+    work = work_dir(spark, "source_to_lake")
+    stored = table(spark, data_dir, "bus_status").select(*SPEC.names, F.lit("r").alias("op"))
+    source = stored.unionByName(load_incoming_reports(spark, data_dir).select(*SPEC.names, F.lit("c").alias("op")))
+    # the key keeps its full range in the envelope: the lake side decides what it can hold
+    image = F.struct(*[wire_column(SPEC, n, F.col(n)).alias(n) for n in SPEC.names])
+    changes = source.select(SPEC.key, encode_envelope(image, None, F.col("op"), source_block(DATABASE, BUS_TABLE)).alias("value"))
+    publish_records(changes, SPEC.key, BUS_TOPIC, f"{work}/topic", TOPIC_PARTITIONS)
+    lake = run_upsert(spark, TopicSource(path=f"{work}/topic", topics=(BUS_TOPIC,)), work)
+    return lake.select(*[F.col(n).cast("bigint").alias(n) if n == SPEC.key else F.col(n) for n in SPEC.names])
+
+
 def replay_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mirrored table after its rejected records were repaired, where possible, and merged at their own offsets."""
     work = work_dir(spark, "replay_rejects")

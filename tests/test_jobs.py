@@ -75,6 +75,9 @@ JOBS = {
     "write_partitioned": lake_jobs.write_partitioned,
     "resume_from_checkpoint": stream_jobs.resume_from_checkpoint,
     "scheduled_catch_up": stream_jobs.scheduled_catch_up,
+    "lake_change_feed": lake_jobs.lake_change_feed,
+    "vehicle_route_runs": stream_jobs.vehicle_route_runs,
+    "source_to_lake": stream_jobs.source_to_lake,
     "parse_envelope": envelope_jobs.parse_envelope,
     "initial_snapshot_capture": capture_jobs.initial_snapshot_capture,
 }
