@@ -149,7 +149,7 @@ def write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
 def policy_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows on which the arrival and event-time policies pick different images."""
     current = current_table(spark, data_dir)
-    img = images(spark, data_dir).select(*stored_columns("bigint"))
+    img = written(images(spark, data_dir).select(*stored_columns("bigint")), "images")  # parsed once, merged twice
     arrival = merge(current, img, SPEC, "arrival")
     event = merge(current, img, SPEC, "event_time")
     a = arrival.select(*SPEC.identity, F.col("seq").alias("arrival_seq"), F.col("event_time").alias("arrival_event_time"))
