@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changelake.functions.envelope import parse_changes, usable_images
-from changelake.plans.stream_jobs import run_history
+from changelake.plans.stream_jobs import lake_file_sizes, run_history
 from changelake.sources.lake import read_table, read_touched, stored_schema
 from changelake.sources.topic import TopicSource, kafka_start
 from changelake.spec import BUS_REPORTS
@@ -268,3 +268,12 @@ def test_a_mirrored_table_is_searched_for_keys_in_their_ranges_only(spark, workd
     assert table_rows(run(spark, workdir, "mirror", spec=spec)) == [(1, 7, 10, 1), (150, 8, 11, 900), (250, 7, 10, 250)]
     after = stored_files(workdir)
     assert {f for f in after if after[f] != before.get(f)} == {"routeId=7/_range=1", "routeId=8/_range=1"}
+
+
+def test_topic_table_in_several_files(spark, workdir):
+    for offset, route in ((10, 7), (11, 7), (12, 8)):
+        land(spark, f"{workdir}/change_records.parquet", [(0, offset, envelope("c", report(offset, route, 10, 1000)))])
+    land(spark, f"{workdir}/older_change_records.parquet", [(0, 1, envelope("c", report(1, 9, 10, 1000)))])  # another table
+    found = lake_file_sizes(spark, workdir).collect()
+    assert sorted((r["routeId"], r["rows"]) for r in found) == [(7, 2), (8, 1)]
+    assert all(r["files"] > 0 and r["bytes"] > 0 for r in found)
