@@ -107,6 +107,18 @@ def test_passages_that_the_first_holder_of_their_words_lacks(spark):
     assert {i for r in found for i in (r["doc_id"], r["other_id"])} == set(range(6, 14))
 
 
+def test_documents_that_share_a_passage_are_of_one_class(spark):
+    rnd = random.Random(24)
+    shared = prose(rnd, 50).split()
+    texts = [f"{prose(rnd, 30)} {' '.join(part)} {prose(rnd, 30)}" for part in (shared[:40], shared[10:])]  # too short to count
+    frames = [(prose(rnd, 300), prose(rnd, 300)) for _ in range(2)]
+    texts += [f"{start} {prose(rnd, 50)} {end}" for start, end in frames]
+    texts += [f"{start} {' '.join(shared)} {end}" for start, end in frames]  # the shared words lie within longer passages
+    found = repeated_passages(documents(spark, texts)).collect()
+    assert {(r["other_id"], r["doc_id"]) for r in found} == {(2, 4), (3, 5), (4, 5)}
+    assert {r["class_id"] for r in found} == {2}
+
+
 def test_near_repeats_are_found_whatever_word_changed(spark):
     rnd, texts = random.Random(23), []
     for k in range(400):
