@@ -177,6 +177,17 @@ def test_short_phrases_of_many_documents_bring_few_together(spark, monkeypatch):
     assert found == {(120, 0), (121, 0), (122, 0)} and sum(compared) == 1
 
 
+def test_a_phrase_just_too_short_to_count_is_not_compared_pair_by_pair(spark, monkeypatch):
+    rnd = random.Random(44)
+    compared, whole = [], repeated._compared
+    monkeypatch.setattr(repeated, "_compared", lambda docs, pairs, least: compared.append(pairs.count()) or whole(docs, pairs, least))
+    phrase = prose(rnd, 45).split()
+    texts = [" ".join([prose(rnd, 60), f"a{k}", *phrase[:44], f"b{k}", prose(rnd, 60)]) for k in range(12)]
+    assert repeated_passages(documents(spark, texts)).count() == 0 and sum(compared) < len(texts)
+    texts = [" ".join([prose(rnd, 60), f"a{k}", *phrase, f"b{k}", prose(rnd, 60)]) for k in range(12)]  # one word more, and it counts
+    assert {(r["doc_id"], r["class_id"]) for r in repeated_passages(documents(spark, texts)).collect()} == {(k, 0) for k in range(1, 12)}
+
+
 def test_common_words_in_a_row_share_a_key():
     rnd = np.random.default_rng(4)
     for _ in range(200):
